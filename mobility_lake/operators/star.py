@@ -202,3 +202,19 @@ def graph_nodes(trips: DataFrame, stations: DataFrame) -> DataFrame:
         F.coalesce("out_trips", F.lit(0)).alias("out_trips"),
         F.coalesce("in_trips", F.lit(0)).alias("in_trips"),
     )
+
+
+def weather_gaps(weather_rows: DataFrame, start: str, end: str) -> DataFrame:
+    """(station, date) pairs in [start, end] without any reading row, per weather station.
+
+    Stations are those with at least one readable date. Each station's calendar is
+    generated with ``sequence`` (one row per station and day, growing with stations and
+    range only) and the present days are removed with an anti-join.
+    """
+    from mobility_lake.functions.readers import read_date
+
+    present = weather_rows.select("station", read_date("date").alias("date")).where(F.col("date").isNotNull())
+    stations = present.select("station").distinct()
+    days = stations.select("station", F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date")))
+                           .alias("date"))
+    return days.join(present.distinct(), ["station", "date"], "left_anti")

@@ -17,6 +17,7 @@ from mobility_lake.plans.sql_common import (
     STATIONS_CTE,
     TRIPS_CTE,
     WEATHER_CTE,
+    sql_date,
     with_ctes,
 )
 from mobility_lake.sources import files, lake
@@ -100,6 +101,14 @@ def weather_range(spark: SparkSession, raw_dir: str, start: str = WEATHER_START,
     return star.weather_range(build_weathers(spark, raw_dir), build_stations(spark, raw_dir), start, end)
 
 
+def weather_gaps(spark: SparkSession, raw_dir: str, start: str = WEATHER_START,
+                 end: str = WEATHER_END) -> DataFrame:
+    """Days in the range without any weather reading, per weather station."""
+    from mobility_lake.sources.raw import read_raw
+
+    return star.weather_gaps(read_raw(spark, raw_dir, "weather_rows"), start, end)
+
+
 NODE_SCHEMA = lake.schema_of((("station_id", "int"), ("station_name", "string"),
                               ("latitude", "double"), ("longitude", "double"),
                               ("out_trips", "bigint"), ("in_trips", "bigint")))
@@ -241,3 +250,13 @@ ON c.station_id = s.station_id""")
 
 ROUTE_GRAPH_EDGES_SQL = with_ctes(TRIPS_CTE, body="""
 SELECT start_station_id AS src, end_station_id AS dst, count(*) AS trips FROM trips GROUP BY 1, 2""")
+
+WEATHER_GAPS_SQL = f"""
+WITH present AS (
+  SELECT DISTINCT station, {sql_date('date')} AS date FROM weather_rows WHERE {sql_date('date')} IS NOT NULL),
+days AS (
+  SELECT s.station, CAST(d.date AS DATE) AS date
+  FROM (SELECT DISTINCT station FROM present) s,
+       (SELECT unnest(generate_series(DATE '2019-01-01', DATE '2020-03-31', INTERVAL 1 DAY)) AS date) d)
+SELECT station, date FROM days
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.station = days.station AND p.date = days.date)"""
