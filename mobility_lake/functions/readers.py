@@ -34,16 +34,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def read_int(c: Column | str) -> Column:
-    """Integer reading of text; null for anything that is not a whole number."""
-    digits = F.regexp_extract(_col(c), INT_PATTERN, 1)
+def _int_by_pattern(c: Column) -> Column:
+    digits = F.regexp_extract(c, INT_PATTERN, 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 
+def _ts_by_pattern(c: Column) -> Column:
+    return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
+
+
+def _is_digit(ch: Column) -> Column:
+    return (ch >= "0") & (ch <= "9")
+
+
+def read_int(c: Column | str) -> Column:
+    """Integer reading of text; null for anything that is not a whole number.
+
+    Text that starts with a sign or digit and ends with a digit has nothing to trim, so
+    when a plain cast succeeds it is exactly the rule's answer (the cast accepts only a
+    sign and digits); all other text, such as ``58.0`` or padded values, goes through the
+    full pattern.
+    """
+    c = _col(c)
+    plain = (_is_digit(F.substring(c, 1, 1)) | F.substring(c, 1, 1).isin("+", "-")) \
+        & _is_digit(F.substring(c, -1, 1))
+    return F.coalesce(F.when(plain, c.try_cast("int")), _int_by_pattern(c))
+
+
 def read_timestamp(c: Column | str) -> Column:
     """Wall-clock ``timestamp_ntz`` of ``YYYY-MM-DD HH:MM:SS[.f]`` text, else null."""
-    c = _col(c)
-    return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
+    return _ts_by_pattern(_col(c))
 
 
 def read_double(c: Column | str) -> Column:
