@@ -14,7 +14,9 @@ from mobility_lake import session
 from mobility_lake.operators import nearest, payloads
 from mobility_lake.plans.lake import build_stations
 from mobility_lake.plans.sql_common import STATIONS_CTE, with_ctes
+from mobility_lake.plans.feeds import _WEATHER_ELEMENTS as _WEATHER_ELEMENTS_CTE
 from mobility_lake.plans.star import sql_haversine
+from mobility_lake.operators.dimensions import READINGS as _READINGS
 from mobility_lake.sources import lake
 from mobility_lake.sources.raw import read_raw
 
@@ -86,3 +88,22 @@ FROM (SELECT s.station_id, w.weather_station_id,
 NEAREST_WEATHER_STATION_SQL = f"SELECT station_id, weather_station_id, distance_km FROM ({_PAIRS}) WHERE rank = 1"
 
 NEARBY_WEATHER_STATIONS_SQL = f"SELECT station_id, rank, weather_station_id, distance_km FROM ({_PAIRS}) WHERE rank <= 5"
+
+ASSEMBLE_WEATHER_SQL = with_ctes(STATIONS_CTE, body=f"""
+, nearest AS (
+  SELECT DISTINCT weather_station_id AS station FROM (
+    SELECT s.station_id, w.weather_station_id,
+           row_number() OVER (PARTITION BY s.station_id ORDER BY
+             round({sql_haversine('s.station_latitude', 's.station_longitude', 'w.lat', 'w.lon')}, 6),
+             w.weather_station_id) AS rn
+    FROM stations s, weather_sites w
+    WHERE s.station_latitude IS NOT NULL AND s.station_longitude IS NOT NULL
+      AND w.lat IS NOT NULL AND w.lon IS NOT NULL) WHERE rn = 1
+),
+{_WEATHER_ELEMENTS_CTE}
+SELECT date, {', '.join(_READINGS)}, station FROM (
+  SELECT *, row_number() OVER (PARTITION BY station, date ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) AS rn
+  FROM weather_elements
+  WHERE date BETWEEN DATE '2019-01-01' AND DATE '2020-03-31'
+    AND station IN (SELECT station FROM nearest))
+WHERE rn = 1""").replace("\n, nearest AS", ",\nnearest AS", 1)

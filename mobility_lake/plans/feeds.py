@@ -11,7 +11,7 @@ from mobility_lake.functions.readers import read_bool, read_double, read_int, re
 from mobility_lake.operators import payloads
 from mobility_lake.operators.dimensions import READINGS
 from mobility_lake.plans.lake import build_weathers
-from mobility_lake.plans.sql_common import STATIONS_CTE, WEATHER_CTE, with_ctes
+from mobility_lake.plans.sql_common import WEATHER_CTE, sql_bool, sql_double, sql_int, sql_list, with_ctes
 from mobility_lake.sources import lake
 from mobility_lake.sources.raw import read_raw
 
@@ -218,3 +218,80 @@ SELECT date, {', '.join(READINGS)}, station FROM (
         UNION ALL
         SELECT station, date, {', '.join(READINGS)}, 1, NULL, NULL, NULL FROM weathers))
 WHERE rn = 1""")
+
+_FEED_STATIONS = f"""
+feed_elements AS (
+  SELECT fetch_id, fetched_at,
+         unnest(range(CAST(json_array_length(body::JSON->'data'->'stations') AS BIGINT))) AS pos,
+         unnest(CAST(body::JSON->'data'->'stations' AS JSON[])) AS s
+  FROM feed_payloads
+  WHERE feed_name = 'station_information' AND json_valid(body)
+    AND json_type(body::JSON->'data'->'stations') = 'ARRAY'
+),
+feed_stations AS (
+  SELECT fetch_id, fetched_at,
+         {sql_int("(s->>'station_id')")} AS station_id,
+         s->>'name' AS name, s->>'short_name' AS short_name, s->>'external_id' AS external_id,
+         {sql_bool("(s->>'has_kiosk')")} AS has_kiosk,
+         TRY_CAST(s->'rental_methods' AS VARCHAR[]) AS rental_methods,
+         {sql_int("(s->>'capacity')")} AS capacity,
+         {sql_int("(s->>'region_id')")} AS region_id,
+         s->>'station_type' AS station_type,
+         {sql_double("(s->>'lat')")} AS lat,
+         {sql_double("(s->>'lon')")} AS lon,
+         pos
+  FROM feed_elements
+)"""
+
+STATION_FEED_SQL = with_ctes(_FEED_STATIONS, body="""
+SELECT fetch_id, fetched_at, station_id, name, short_name, external_id, has_kiosk, rental_methods,
+       capacity, region_id, station_type, lat, lon
+FROM feed_stations""")
+
+STATION_HISTORY_SQL = with_ctes(_FEED_STATIONS, body="""
+SELECT station_id, name, capacity, has_kiosk, rental_methods, region_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY station_id ORDER BY valid_from, fetch_id) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY station_id ORDER BY valid_from, fetch_id) IS NULL AS is_current
+FROM (
+  SELECT *, fetched_at AS valid_from FROM (
+    SELECT *,
+           lag(fetch_id) OVER w IS NULL
+           OR lag(name) OVER w IS DISTINCT FROM name OR lag(capacity) OVER w IS DISTINCT FROM capacity
+           OR lag(has_kiosk) OVER w IS DISTINCT FROM has_kiosk
+           OR lag(rental_methods) OVER w IS DISTINCT FROM rental_methods
+           OR lag(region_id) OVER w IS DISTINCT FROM region_id AS is_new
+    FROM (SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY station_id, fetch_id ORDER BY pos DESC) AS rn
+            FROM feed_stations WHERE station_id IS NOT NULL) WHERE rn = 1)
+    WINDOW w AS (PARTITION BY station_id ORDER BY fetched_at, fetch_id))
+  WHERE is_new)""")
+
+STATIONS_MERGE_SQL = "WITH " + _FEED_STATIONS + f""",
+records AS (
+  SELECT {sql_int('s.station_id')} AS station_id, s.short_name AS station_short_name,
+         s.external_id AS station_external_id, {sql_bool('s.has_kiosk')} AS station_has_kiosk,
+         {sql_list('s.rental_methods')} AS station_rental_methods, {sql_int('s.capacity')} AS station_capacity,
+         {sql_int('s.region_id')} AS station_region_id, s.station_type, s.name AS station_name,
+         {sql_double('s.lon')} AS station_longitude, {sql_double('s.lat')} AS station_latitude,
+         s.weather_station_id, f.modified_at AS t, 1 AS src, s.source_file AS path, CAST(NULL AS BIGINT) AS fetch_no
+  FROM station_rows s LEFT JOIN landed_files f ON f.path = s.source_file
+  UNION ALL
+  SELECT station_id, short_name, external_id, has_kiosk, rental_methods, capacity, region_id, station_type,
+         name, lon, lat, NULL, fetched_at, 0, NULL, fetch_id
+  FROM feed_stations
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id
+                               ORDER BY t DESC NULLS LAST, src DESC, path DESC NULLS LAST, fetch_no DESC NULLS LAST) AS rn
+  FROM records WHERE station_id IS NOT NULL
+),
+wsid AS (
+  SELECT station_id, weather_station_id FROM (
+    SELECT station_id, weather_station_id,
+           row_number() OVER (PARTITION BY station_id ORDER BY t DESC NULLS LAST, path DESC NULLS LAST) AS rn
+    FROM records WHERE station_id IS NOT NULL AND src = 1 AND weather_station_id IS NOT NULL) WHERE rn = 1
+)
+SELECT r.station_short_name, r.station_external_id, r.station_has_kiosk, r.station_rental_methods,
+       r.station_capacity, r.station_region_id, r.station_type, r.station_name, r.station_longitude,
+       r.station_id, r.station_latitude, w.weather_station_id
+FROM ranked r LEFT JOIN wsid w ON w.station_id = r.station_id WHERE r.rn = 1"""

@@ -78,3 +78,16 @@ def station_communities(spark: SparkSession, raw_dir: str) -> DataFrame:
     from mobility_lake.operators.graph import label_propagation
 
     return label_propagation(build_trips(spark, raw_dir))
+
+
+ROUTE_GRAPH_COMPONENTS_SQL = with_ctes(TRIPS_CTE, body="""
+, edges AS (
+  SELECT DISTINCT start_station_id AS a, end_station_id AS b FROM trips
+  UNION SELECT end_station_id, start_station_id FROM trips
+)
+SELECT station_id, min(component) AS component_id FROM (
+  WITH RECURSIVE reach(station_id, component) AS (
+    SELECT a, a FROM edges
+    UNION SELECT e.b, r.component FROM reach r JOIN edges e ON e.a = r.station_id)
+  SELECT * FROM reach)
+GROUP BY station_id""").replace("\n, edges AS", ",\nedges AS", 1)
