@@ -1,9 +1,11 @@
 """Per-bike questions: where each bike was last seen, and moves between consecutive trips.
 
-A single bike can account for a large share of all trips, so nothing here puts all of
-one bike's trips on one task: last-seen is a ``max_by`` aggregate (combined map-side), and
-consecutive-trip pairs are found per (bike, day) with a second, much smaller pass that
-links the last trip of each bike-day to the first trip of the next one.
+A single bike id can account for a large share of all trips, so nothing here puts all
+of one bike's trips on one task: last-seen is a ``max_by`` aggregate (combined map-side),
+and consecutive-trip pairs are found per (bike, minute) with a second pass that links
+the last trip of each bike-minute to the first trip of the next. The first pass holds at
+most one bike-minute of trips per window; the second at most one row per minute of the
+bike's history, whatever the data volume.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ def _order_struct() -> F.Column:
     )
 
 
-def bike_relocations(distinct_trips: DataFrame, bucket: str = "day") -> DataFrame:
+def bike_relocations(distinct_trips: DataFrame, bucket: str = "minute") -> DataFrame:
     """Consecutive trips of a bike where the next start differs from the last end.
 
     Trips are split into (bike, time bucket) groups; within a group a window pairs each

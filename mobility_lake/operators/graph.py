@@ -97,7 +97,7 @@ def _square(op: DataFrame) -> DataFrame:
 
 
 def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_squaring_rows: int = MAX_SQUARING_ROWS) -> DataFrame:
+             max_squaring_rows: int = MAX_SQUARING_ROWS, max_squarings: int | None = None) -> DataFrame:
     """Weighted PageRank; rank mass of nodes without out-edges is spread over all nodes.
 
     The defining equation rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v) / out(u) + D / N),
@@ -108,8 +108,9 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
 
     The series is summed by doubling: S_2K = S_K + A^K S_K and A^2K = (A^K)^2, so m
     rounds sum 2^m terms. A squaring runs only while its join stays under
-    ``max_squaring_rows`` (operators densify on large graphs); after that the remaining
-    terms are summed by iterating z <- S_K + A^K z, which still gains d^K per step.
+    ``max_squaring_rows`` (operators densify on large graphs) and at most
+    ``max_squarings`` times; after that the remaining terms are summed by iterating
+    z <- S_K + A^K z, which still gains d^K per step.
     Intermediate results are checkpointed to the shared folder.
     """
     spark = trips.sparkSession
@@ -123,13 +124,20 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     op = edges.join(out, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("a")) \
         .checkpoint(eager=True)
     s = nodes.select("id", F.lit((1.0 - damping) / n).alias("x")).checkpoint(eager=True)
+    entries = op.count()
+    squarings = 0
     power = damping  # d^K for the current op = A^K; also the error bound of s = S_K
     while power > tol:
         squared = None
         if power * power > tol:
-            if _squaring_rows(op) > max_squaring_rows:
+            if max_squarings is not None and squarings >= max_squarings:
+                break
+            squarings += 1
+            # entries * n bounds the squaring join; measure it only when that bound is too loose.
+            if entries * n > max_squaring_rows and _squaring_rows(op) > max_squaring_rows:
                 break
             squared = _square(op).checkpoint(eager=True)
+            entries = squared.count()
         s = _add(nodes, s, _apply(op, s)).checkpoint(eager=True)
         power = power * power
         if squared is None:
@@ -137,11 +145,26 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         op = squared
     if power > tol:
         # Sum the remaining terms with the last power: z = S_K + A^K z, error power^j.
-        z, err = s, power
+        # Steps are cached and checkpointed every CHECKPOINT_EVERY steps.
+        op = op.cache()
+        z, err, step, held = s, power, 0, []
         while err > tol:
-            z = _add(nodes, s, _apply(op, z)).checkpoint(eager=True)
+            step += 1
+            z = _add(nodes, s, _apply(op, z))
+            if step % CHECKPOINT_EVERY == 0:
+                z = z.checkpoint(eager=True)
+                for h in held:
+                    h.unpersist()
+                held = []
+            else:
+                z = z.cache()
+                z.count()
+                held.append(z)
             err *= power
-        s = z
+        s = z.checkpoint(eager=True)
+        for h in held:
+            h.unpersist()
+        op.unpersist()
     total = s.select(F.sum("x")).scalar()
     return s.select(F.col("id").alias("station_id"), (F.col("x") / total).alias("rank"))
 
