@@ -72,3 +72,48 @@ def read_csv_by_header(spark: SparkSession, paths: list[str] | str) -> DataFrame
     for df in frames[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out
+
+
+def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest of a landing folder: (path, dataset, size_bytes, modified_at, header).
+
+    ``path`` is relative to ``root`` (``folder/file``), ``dataset`` its first folder.
+    File metadata comes from the ``binaryFile`` source without reading contents; the
+    header is the first line of each file. Names starting with ``_`` or ``.`` are hidden
+    by Spark's file listing.
+    """
+    base = root.rstrip("/")
+    meta = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+            .select(F.col("path").alias("uri"), F.col("length").alias("size_bytes"),
+                    F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")))
+    rel = F.regexp_extract("uri", r"([^/]+/[^/]+)\z", 1)
+    heads = file_headers(spark, base + "/*/*").withColumnRenamed("file", "uri")
+    return meta.join(heads, "uri", "left").select(
+        rel.alias("path"), F.substring_index(rel, "/", 1).alias("dataset"), "size_bytes", "modified_at",
+        F.when(F.col("size_bytes") > 0, F.regexp_replace("header", "\r$", "")).alias("header"))
+
+
+def read_landed_csv(spark: SparkSession, root: str, manifest: DataFrame, dataset: str) -> DataFrame:
+    """Rows of one landed dataset with columns matched by name, plus ``source_file``.
+
+    Files are grouped by the header recorded in the manifest, so no file is opened to
+    find its columns; each group is one CSV scan with every value read as text, and the
+    groups are stacked by column name. Only the distinct headers and their file lists
+    (metadata) reach the driver. ``source_file`` is the manifest path of each row's file.
+    """
+    base = root.rstrip("/")
+    groups = (manifest.where((F.col("dataset") == dataset) & F.col("header").isNotNull())
+              .groupBy("header").agg(F.collect_list("path").alias("paths")).collect())
+    frames = []
+    for g in groups:
+        names = g["header"].split(",")
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        df = read_csv(spark, [f"{base}/{p}" for p in g["paths"]], schema)
+        rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)\z", 1)
+        frames.append(df.withColumn("source_file", rel))
+    if not frames:
+        raise ValueError(f"no landed {dataset} files with a header under {root}")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
