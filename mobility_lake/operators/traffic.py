@@ -199,3 +199,28 @@ def late_trip_rows(trip_rows: DataFrame) -> DataFrame:
         .where(F.col("_start").isNotNull() & F.col("_file_months").isNotNull() & (F.col("months_late") > 0))
         .select("source_file", F.col("_start").alias("start_time"), "start_station_id", "bike_id", "months_late")
     )
+
+
+def preview(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; in no set order unless ``order_by`` is given."""
+    return (df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]) if order_by else df).limit(n)
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Distinct values of one column, null included as a value."""
+    return df.select(F.col(column).alias("value")).distinct()
+
+
+def traffic_by(df: DataFrame, dims: list[str | Column], name: str = "count") -> DataFrame:
+    """Trips counted by any station, time, region or weather attributes of ``df``."""
+    return count_by(df, dims, name)
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows of ``df``."""
+    return df.agg(F.count(F.lit(1)).alias("count"))
+
+
+def tag_source(df: DataFrame, column: str, value: str) -> DataFrame:
+    """``df`` with a constant column naming where its rows came from."""
+    return df.withColumn(column, F.lit(value))
