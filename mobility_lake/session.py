@@ -29,10 +29,16 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """The session's shared checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir``, else from the context's checkpoint directory,
+    else from a ``checkpoints`` folder under ``spark.mobility_lake.output_dir``; raises when
+    none is configured.
+    """
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        out = spark.conf.get(OUTPUT_DIR_KEY, None)
+        root = out.rstrip("/") + "/checkpoints" if out else None
     if not root:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir (or "

@@ -41,11 +41,11 @@ def spark(scratch):
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    # Tests own their shared folder; a cluster names its own in spark.checkpoint.dir.
+    # Job output goes to this run's folder; the checkpoint folder is the session's own,
+    # and only when the session names none do the tests provide one.
     s.conf.set("spark.mobility_lake.output_dir", scratch + "/out")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
-    s.sparkContext.setCheckpointDir(scratch + "/checkpoints/rdd")
+    if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
+        s.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     yield s
     s.stop()
 
