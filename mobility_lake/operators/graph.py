@@ -56,6 +56,7 @@ def connected_components(trips: DataFrame, max_iter: int = 100) -> DataFrame:
             .select(F.col("p.id").alias("id"), F.least(F.col("p.label"), F.col("q.label")).alias("label"))
         new = _persist_step(jump, step)
         changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             break
@@ -191,6 +192,7 @@ def label_propagation(trips: DataFrame, max_iter: int = 30) -> DataFrame:
         new = labels.join(best, "id", "left").select("id", F.coalesce("best", "label").alias("label"))
         new = _persist_step(new, step)
         changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             break

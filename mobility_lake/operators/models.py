@@ -178,7 +178,7 @@ FORECAST_INPUTS = ["hour", "dow", "month", "station_how_mean", "station_mean", "
                    "precipitation", "no_weather"]
 
 
-def train_demand_forecast(features: DataFrame, cutoff, max_iter: int = 30, seed: int = 11):
+def train_demand_forecast(features: DataFrame, cutoff, max_iter: int = 12, seed: int = 11):
     """Gradient-boosted trees on hours before ``cutoff``; predictions for the hours after."""
     asm = VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="departures", maxIter=max_iter, maxDepth=5,
