@@ -21,6 +21,8 @@ from mobility_lake.plans.sql_common import (
 )
 from mobility_lake.sources.raw import RAW_TABLES, read_raw
 
+# Files a complete landing of the original dataset holds: the monthly trip files plus the
+# station, weather and region files. Pass ``expected`` for another landing.
 EXPECTED_FILE_COUNT = 18
 
 
