@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
 
 def to_csv_ready(df: DataFrame) -> DataFrame:
@@ -33,9 +33,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
      .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV folder with a header; every column text unless ``schema`` is given."""
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             multiline: bool = False) -> DataFrame:
+    """Read a CSV folder with a header; every column text unless ``schema`` is given.
+
+    Files are split across tasks; ``multiline=True`` allows line breaks inside quoted
+    fields, at the cost of reading each file in a single task.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").option("multiLine", str(multiline).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -43,17 +48,68 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+FACT_FIELDS = T.StructType([
+    T.StructField("uri", T.StringType()),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("modified_at", T.TimestampNTZType()),
+    T.StructField("header", T.StringType()),
+])
+
+
+def _first_line(stream, chunk: int = 1 << 16) -> str:
+    """The whole first line of a byte stream (however long), without its line break."""
+    parts = []
+    while True:
+        block = stream.read(chunk)
+        if not block:
+            break
+        cut = block.find(b"\n")
+        if cut >= 0:
+            parts.append(block[:cut])
+            break
+        parts.append(block)
+    return b"".join(parts).rstrip(b"\r").decode("utf-8", "replace")
+
+
+def _file_facts(batches):
+    """mapInPandas body: size, modification time and first line of each file URI."""
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    for pdf in batches:
+        out = []
+        for uri in pdf["uri"]:
+            fs, path = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            info = fs.get_file_info(path)
+            size = int(info.size or 0)
+            mtime = info.mtime.replace(tzinfo=None) if info.mtime is not None else None
+            header = None
+            if size > 0:
+                with fs.open_input_stream(path) as stream:
+                    header = _first_line(stream)
+            out.append((uri, size, mtime, header))
+        yield pd.DataFrame(out, columns=["uri", "size_bytes", "modified_at", "header"])
+
+
+def file_facts(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """(uri, size_bytes, modified_at, header) of every file under ``paths``.
+
+    The file list is the one Spark's file index builds (zero-byte files included); each
+    file is then opened on an executor and only its first line is read, so finding
+    headers costs one small read per file, not a scan of the data.
+    """
+    listed = spark.read.format("text").option("recursiveFileLookup", "true").load(paths).inputFiles()
+    uris = spark.createDataFrame([(u,) for u in listed], "uri string")
+    parts = max(1, min(len(listed), spark.sparkContext.defaultParallelism * 4))
+    return uris.repartition(parts).mapInPandas(_file_facts, FACT_FIELDS)
+
+
 def file_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """First line of every file under ``paths``: (file, header)."""
-    lines = (spark.read.text(paths)
-             .select(F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("pos"), "value")
-             .where(F.col("block") == 0))
-    return lines.groupBy("file").agg(F.min_by("value", "pos").alias("header"))
+    """First line of every file under ``paths``: (file, header); null for empty files."""
+    return file_facts(spark, paths).select(F.col("uri").alias("file"), "header")
 
 
-def read_csv_by_header(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, paths: list[str] | str, multiline: bool = False) -> DataFrame:
     """Read CSV files whose headers may differ, matching columns by name.
 
     Files are grouped by header line; each group is one scan, and the scans are stacked
@@ -64,7 +120,8 @@ def read_csv_by_header(spark: SparkSession, paths: list[str] | str) -> DataFrame
     groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
     frames = []
     for g in groups:
-        df = read_csv(spark, list(g["files"])).withColumn("source_file", F.col("_metadata.file_path"))
+        df = read_csv(spark, list(g["files"]), multiline=multiline) \
+            .withColumn("source_file", F.col("_metadata.file_path"))
         frames.append(df)
     if not frames:
         raise ValueError(f"no CSV files under {paths}")
@@ -77,23 +134,17 @@ def read_csv_by_header(spark: SparkSession, paths: list[str] | str) -> DataFrame
 def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Manifest of a landing folder: (path, dataset, size_bytes, modified_at, header).
 
-    ``path`` is relative to ``root`` (``folder/file``), ``dataset`` its first folder.
-    File metadata comes from the ``binaryFile`` source without reading contents; the
-    header is the first line of each file. Names starting with ``_`` or ``.`` are hidden
-    by Spark's file listing.
+    ``path`` is ``folder/file`` under ``root`` and ``dataset`` its folder; zero-byte files
+    are listed with a null header. Names starting with ``_`` or ``.`` are hidden by
+    Spark's file listing.
     """
-    base = root.rstrip("/")
-    meta = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-            .select(F.col("path").alias("uri"), F.col("length").alias("size_bytes"),
-                    F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")))
     rel = F.regexp_extract("uri", r"([^/]+/[^/]+)\z", 1)
-    heads = file_headers(spark, base + "/*/*").withColumnRenamed("file", "uri")
-    return meta.join(heads, "uri", "left").select(
-        rel.alias("path"), F.substring_index(rel, "/", 1).alias("dataset"), "size_bytes", "modified_at",
-        F.when(F.col("size_bytes") > 0, F.regexp_replace("header", "\r$", "")).alias("header"))
+    return file_facts(spark, root.rstrip("/")).select(
+        rel.alias("path"), F.substring_index(rel, "/", 1).alias("dataset"), "size_bytes", "modified_at", "header")
 
 
-def read_landed_csv(spark: SparkSession, root: str, manifest: DataFrame, dataset: str) -> DataFrame:
+def read_landed_csv(spark: SparkSession, root: str, manifest: DataFrame, dataset: str,
+                    multiline: bool = False) -> DataFrame:
     """Rows of one landed dataset with columns matched by name, plus ``source_file``.
 
     Files are grouped by the header recorded in the manifest, so no file is opened to
@@ -108,7 +159,7 @@ def read_landed_csv(spark: SparkSession, root: str, manifest: DataFrame, dataset
     for g in groups:
         names = g["header"].split(",")
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = read_csv(spark, [f"{base}/{p}" for p in g["paths"]], schema)
+        df = read_csv(spark, [f"{base}/{p}" for p in g["paths"]], schema, multiline)
         rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)\z", 1)
         frames.append(df.withColumn("source_file", rel))
     if not frames:

@@ -46,3 +46,19 @@ def test_read_csv_by_header_matches_columns_by_name(spark, scratch):
     assert rows["60"]["start_time"] == "2019-01-01 00:00:00" and rows["60"]["name"] is None
     assert rows["90"]["start_time"] == "2019-02-01 00:00:00"
     assert rows["90"]["name"] == 'Pine St, "north"'
+
+
+def test_file_facts_lists_empty_files_and_long_headers(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="facts-", dir=scratch)
+    os.makedirs(os.path.join(folder, "trip_data"))
+    long_header = ",".join(f"column_{i}" for i in range(20000))
+    with open(os.path.join(folder, "trip_data", "wide.csv"), "w") as f:
+        f.write(long_header + "\r\n1,2\n")
+    open(os.path.join(folder, "trip_data", "empty.csv"), "w").close()
+    with open(os.path.join(folder, "trip_data", "head.csv"), "w") as f:
+        f.write("a,b\n")
+    got = {r["path"]: r for r in files.list_landed_files(spark, folder).collect()}
+    assert set(got) == {"trip_data/wide.csv", "trip_data/empty.csv", "trip_data/head.csv"}
+    assert got["trip_data/wide.csv"]["header"] == long_header
+    assert got["trip_data/empty.csv"]["header"] is None and got["trip_data/empty.csv"]["size_bytes"] == 0
+    assert got["trip_data/head.csv"]["header"] == "a,b" and got["trip_data/head.csv"]["dataset"] == "trip_data"
