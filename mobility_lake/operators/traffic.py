@@ -224,3 +224,25 @@ def row_count(df: DataFrame) -> DataFrame:
 def tag_source(df: DataFrame, column: str, value: str) -> DataFrame:
     """``df`` with a constant column naming where its rows came from."""
     return df.withColumn(column, F.lit(value))
+
+
+def station_hourly_profile(trips: DataFrame) -> DataFrame:
+    """Mean departures per start station, day of week (Sunday 1) and hour of day.
+
+    The mean runs over every such weekday in the station's active span (first to last
+    day with a departure), so hours without departures count as zeros. Each station gets
+    all 168 weekday-hour slots. Work grows with stations x span days, never with a hot
+    station's trip count: departures are counted per slot before anything else.
+    """
+    t = trips.where(F.col("start_time").isNotNull()).select(
+        F.col("start_station_id").alias("station_id"), F.to_date("start_time").alias("day"),
+        F.dayofweek("start_time").alias("dayofweek"), F.hour("start_time").alias("hour"))
+    counts = t.groupBy("station_id", "dayofweek", "hour").agg(F.count(F.lit(1)).alias("departures"))
+    spans = t.groupBy("station_id").agg(F.min("day").alias("a"), F.max("day").alias("b"))
+    days = spans.select("station_id", F.explode(F.sequence("a", "b")).alias("d")) \
+        .groupBy("station_id", F.dayofweek("d").alias("dayofweek")).agg(F.count(F.lit(1)).alias("days"))
+    slots = days.select("station_id", "dayofweek", "days", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return slots.join(counts, ["station_id", "dayofweek", "hour"], "left").select(
+        "station_id", F.col("dayofweek").cast("int"), F.col("hour").cast("int"), "days",
+        F.coalesce("departures", F.lit(0)).alias("departures"),
+        (F.coalesce("departures", F.lit(0)) / F.col("days")).alias("mean_departures"))

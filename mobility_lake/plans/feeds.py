@@ -295,3 +295,26 @@ SELECT r.station_short_name, r.station_external_id, r.station_has_kiosk, r.stati
        r.station_capacity, r.station_region_id, r.station_type, r.station_name, r.station_longitude,
        r.station_id, r.station_latitude, w.weather_station_id
 FROM ranked r LEFT JOIN wsid w ON w.station_id = r.station_id WHERE r.rn = 1"""
+
+
+def weather_station_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per weather station: latest day in the CSV readings, latest day returned by the
+    history service, and when it was last fetched, to find stale sources."""
+    csv = build_weathers(spark, raw_dir).groupBy("station").agg(F.max("date").alias("last_csv_date"))
+    elements = payloads.weather_elements(read_raw(spark, raw_dir, "weather_payloads"))
+    api = elements.groupBy("station").agg(F.max("date").alias("last_payload_date"))
+    fetched = read_raw(spark, raw_dir, "weather_payloads").groupBy("station") \
+        .agg(F.max("fetched_at").alias("last_fetched_at"))
+    sites = read_raw(spark, raw_dir, "weather_sites").select(F.col("weather_station_id").alias("station"))
+    keys = sites.unionByName(csv.select("station")).unionByName(fetched.select("station")).distinct()
+    return keys.join(csv, "station", "left").join(api, "station", "left").join(fetched, "station", "left") \
+        .select("station", "last_csv_date", "last_payload_date", "last_fetched_at")
+
+
+WEATHER_STATION_FRESHNESS_SQL = with_ctes(WEATHER_CTE, _WEATHER_ELEMENTS, body="""
+SELECT k.station, c.last_csv_date, a.last_payload_date, f.last_fetched_at
+FROM (SELECT weather_station_id AS station FROM weather_sites
+      UNION SELECT station FROM weathers UNION SELECT station FROM weather_payloads) k
+LEFT JOIN (SELECT station, max(date) AS last_csv_date FROM weathers GROUP BY 1) c ON c.station = k.station
+LEFT JOIN (SELECT station, max(date) AS last_payload_date FROM weather_elements GROUP BY 1) a ON a.station = k.station
+LEFT JOIN (SELECT station, max(fetched_at) AS last_fetched_at FROM weather_payloads GROUP BY 1) f ON f.station = k.station""")

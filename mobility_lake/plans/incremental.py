@@ -5,7 +5,8 @@ the table (partitioned by start station) tagged with a fresh load id, and only t
 records the files with that id in the load log. The log is the commit: readers see rows
 whose load id is in the log. A run that stops after writing rows but before logging them
 leaves rows nobody sees; the next run loads those files again under a new id. So every
-file's rows appear exactly once, however runs are split or interrupted.
+file's rows appear exactly once, however runs are split or interrupted. Runs over one
+table must not overlap in time (a scheduler runs them one after another).
 """
 
 from __future__ import annotations

@@ -214,3 +214,25 @@ FROM (SELECT source_file, {sql_ts('start_time')} AS start_time,
       FROM trip_rows)
 WHERE start_time IS NOT NULL AND file_months IS NOT NULL
   AND file_months - (year(start_time) * 12 + month(start_time)) > 0"""
+
+
+def station_hourly_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean departures per station, weekday and hour over the station's active span."""
+    return traffic.station_hourly_profile(_trips(spark, raw_dir))
+
+
+STATION_HOURLY_PROFILE_SQL = with_ctes(TRIPS_CTE, body="""
+, t AS (
+  SELECT start_station_id AS station_id, CAST(start_time AS DATE) AS day,
+         CAST(dayofweek(start_time) + 1 AS INTEGER) AS dayofweek, CAST(hour(start_time) AS INTEGER) AS hour
+  FROM trips WHERE start_time IS NOT NULL),
+spans AS (SELECT station_id, min(day) AS a, max(day) AS b FROM t GROUP BY 1),
+days AS (
+  SELECT station_id, CAST(dayofweek(d) + 1 AS INTEGER) AS dayofweek, count(*) AS days
+  FROM (SELECT station_id, unnest(generate_series(a, b, INTERVAL 1 DAY)) AS d FROM spans) GROUP BY 1, 2),
+counts AS (SELECT station_id, dayofweek, hour, count(*) AS departures FROM t GROUP BY 1, 2, 3)
+SELECT d.station_id, d.dayofweek, h.hour, d.days, coalesce(c.departures, 0) AS departures,
+       coalesce(c.departures, 0) / d.days AS mean_departures
+FROM days d CROSS JOIN (SELECT CAST(unnest(range(24)) AS INTEGER) AS hour) h
+LEFT JOIN counts c ON c.station_id = d.station_id AND c.dayofweek = d.dayofweek AND c.hour = h.hour""").replace(
+    "\n, t AS (", ",\nt AS (", 1)
