@@ -119,7 +119,7 @@ def train_user_type_classifier(features: DataFrame, holdout_cols: list[str]):
     asm = VectorAssembler(inputCols=["hour_v", "dow_v", "log_duration", "round_trip", "log_distance",
                                      "start_rate", "end_rate"], outputCol="raw")
     scale = StandardScaler(inputCol="raw", outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=1e-3)
     model = Pipeline(stages=[enc, asm, scale, lr]).fit(with_rates(train))
     scored = model.transform(with_rates(test))
     return model, scored, prior

@@ -181,23 +181,27 @@ def duration_mismatch(trips: DataFrame, tolerance_sec: float = 1.0) -> DataFrame
 
 
 def late_trip_rows(trip_rows: DataFrame) -> DataFrame:
-    """Rows that landed in a later month's file than the month their trip started in."""
-    file_name = F.regexp_extract("source_file", r"([^/]*)\z", 1)
-    ym = F.regexp_extract(file_name, r"^([0-9]{6})", 1)
-    start = F.col("_start")
-    file_months = ym.substr(1, 4).cast("int") * 12 + ym.substr(5, 2).cast("int")
-    start_months = F.year(start) * 12 + F.month(start)
+    """Rows that landed in a later month's file than the month their trip started in.
+
+    The file's month is the ``YYYYMM`` that begins its name (after the last ``/``); rows
+    of files not named so are skipped.
+    """
+    head = F.substring(F.substring_index("source_file", "/", -1), 1, 6)
+    file_months = F.when(head.rlike("^[0-9]{6}$"),
+                         head.substr(1, 4).cast("int") * 12 + head.substr(5, 2).cast("int"))
+    typed = trip_rows.select(
+        "source_file",
+        read_timestamp("start_time").alias("start_time"),
+        read_int("start_station_id").alias("start_station_id"),
+        read_int("bike_id").alias("bike_id"),
+        file_months.alias("_file_months"),
+    )
+    late = (F.col("_file_months") - (F.year("start_time") * 12 + F.month("start_time"))).cast("int")
     return (
-        trip_rows.select(
-            "source_file",
-            read_timestamp("start_time").alias("_start"),
-            read_int("start_station_id").alias("start_station_id"),
-            read_int("bike_id").alias("bike_id"),
-            F.when(ym != "", file_months).alias("_file_months"),
-        )
-        .withColumn("months_late", (F.col("_file_months") - start_months).cast("int"))
-        .where(F.col("_start").isNotNull() & F.col("_file_months").isNotNull() & (F.col("months_late") > 0))
-        .select("source_file", F.col("_start").alias("start_time"), "start_station_id", "bike_id", "months_late")
+        typed.where(F.col("start_time").isNotNull() & F.col("_file_months").isNotNull())
+        .withColumn("months_late", late)
+        .where(F.col("months_late") > 0)
+        .select("source_file", "start_time", "start_station_id", "bike_id", "months_late")
     )
 
 

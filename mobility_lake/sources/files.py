@@ -138,7 +138,7 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     are listed with a null header. Names starting with ``_`` or ``.`` are hidden by
     Spark's file listing.
     """
-    rel = F.regexp_extract("uri", r"([^/]+/[^/]+)\z", 1)
+    rel = F.substring_index("uri", "/", -2)
     return file_facts(spark, root.rstrip("/")).select(
         rel.alias("path"), F.substring_index(rel, "/", 1).alias("dataset"), "size_bytes", "modified_at", "header")
 
@@ -160,7 +160,7 @@ def read_landed_csv(spark: SparkSession, root: str, manifest: DataFrame, dataset
         names = g["header"].split(",")
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         df = read_csv(spark, [f"{base}/{p}" for p in g["paths"]], schema, multiline)
-        rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)\z", 1)
+        rel = F.substring_index(F.col("_metadata.file_path"), "/", -2)
         frames.append(df.withColumn("source_file", rel))
     if not frames:
         raise ValueError(f"no landed {dataset} files with a header under {root}")

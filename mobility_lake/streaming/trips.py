@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mobility_lake import session
 from mobility_lake.operators.dimensions import trips as typed_trips
+from mobility_lake.plans.sql_common import TRIPS_CTE, with_ctes
 from mobility_lake.sources import lake
 from mobility_lake.sources.raw import raw_path
 
@@ -113,13 +114,7 @@ def hourly_departures_stream(spark: SparkSession, raw_dir: str, out_dir: str | N
 
 
 # Reference statement: departures per start station and hour over all trips.
-HOURLY_DEPARTURES_SQL = """
-WITH typed AS (
-  SELECT TRY_CAST(NULLIF(regexp_extract(start_station_id, '^\\s*([+-]?[0-9]+)(\\.0*)?\\s*$', 1), '') AS INTEGER) AS sid,
-         TRY_CAST(NULLIF(regexp_extract(end_station_id, '^\\s*([+-]?[0-9]+)(\\.0*)?\\s*$', 1), '') AS INTEGER) AS eid,
-         CASE WHEN regexp_full_match(start_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
-              THEN TRY_CAST(start_time AS TIMESTAMP) END AS st
-  FROM trip_rows)
-SELECT sid AS start_station_id, date_trunc('hour', st) AS window_start, count(*) AS departures
-FROM typed WHERE sid IS NOT NULL AND eid IS NOT NULL AND st IS NOT NULL
-GROUP BY 1, 2"""
+HOURLY_DEPARTURES_SQL = with_ctes(TRIPS_CTE, body="""
+SELECT start_station_id, date_trunc('hour', start_time) AS window_start, count(*) AS departures
+FROM trips WHERE start_time IS NOT NULL
+GROUP BY 1, 2""")
