@@ -47,13 +47,13 @@ def raw_trip_stream(spark: SparkSession, raw_dir: str, max_files_per_trigger: in
 
 
 def start_trip_ingest(spark: SparkSession, raw_dir: str, table_dir: str, checkpoint_dir: str,
-                      trigger: dict | None = None):
+                      trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Start the ingest query: typed trips appended to a table partitioned by start station.
 
     The file sink commits each micro-batch through its own log, and the source offsets
     are in the checkpoint, so a restart neither loses nor repeats rows.
     """
-    trips = typed_trips(raw_trip_stream(spark, raw_dir))
+    trips = typed_trips(raw_trip_stream(spark, raw_dir, max_files_per_trigger))
     spread = F.pmod(F.xxhash64("start_time", "bike_id", "end_time"), F.lit(STATION_SPREAD))
     out = trips.repartition("start_station_id", spread).select(*lake.TRIPS.columns)
     return (out.writeStream.format("parquet").outputMode("append")
@@ -84,13 +84,14 @@ def _write_increment(increments_dir: str):
     return write
 
 
-def start_hourly_departures(spark: SparkSession, raw_dir: str, state_dir: str, trigger: dict | None = None):
+def start_hourly_departures(spark: SparkSession, raw_dir: str, state_dir: str, trigger: dict | None = None,
+                            max_files_per_trigger: int | None = None):
     """Start the query that appends per-batch departure counts per station and hour.
 
     Counting per micro-batch and summing at read time keeps no streaming state, so no
     watermark is needed and a late row is counted in its own hour whenever it arrives.
     """
-    trips = typed_trips(raw_trip_stream(spark, raw_dir)).where(F.col("start_time").isNotNull())
+    trips = typed_trips(raw_trip_stream(spark, raw_dir, max_files_per_trigger)).where(F.col("start_time").isNotNull())
     keyed = trips.select("start_station_id", F.date_trunc("hour", "start_time").alias("window_start"))
     return (keyed.writeStream.foreachBatch(_write_increment(state_dir + "/increments"))
             .option("checkpointLocation", state_dir + "/_checkpoint")
