@@ -99,13 +99,70 @@ def start_hourly_departures(spark: SparkSession, raw_dir: str, state_dir: str, t
             .start())
 
 
+def _snapshots(spark: SparkSession, state_dir: str) -> list[tuple[int, str]]:
+    """Complete compacted snapshots as (batch id covered, folder), oldest first.
+
+    Each compaction attempt writes its own folder ``<batch id>-<attempt>``; only folders
+    with ``_SUCCESS`` count, so an attempt that stopped half way is ignored.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(state_dir + "/compacted")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    done = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        head = name.split("-", 1)[0]
+        if head.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append((int(head), f"{state_dir}/compacted/{name}"))
+    return sorted(done)
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[int, str] | tuple[None, None]:
+    snaps = _snapshots(spark, state_dir)
+    return snaps[-1] if snaps else (None, None)
+
+
 def hourly_departures_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current departures per station and hour: the per-batch counts summed."""
-    inc = spark.read.schema(lake.schema_of(DEPARTURES_FIELDS)).parquet(state_dir + "/increments")
-    return inc.groupBy("start_station_id", "window_start").agg(
+    """Current departures per station and hour: the newest compacted snapshot plus the
+    per-batch counts after it (read with a partition filter on the batch id), summed."""
+    schema = lake.schema_of(DEPARTURES_FIELDS)
+    upto, folder = _latest_snapshot(spark, state_dir)
+    inc = spark.read.schema(schema).parquet(state_dir + "/increments")
+    parts = [inc.where(F.col("batch_id") > upto) if upto is not None else inc]
+    if upto is not None:
+        snap = spark.read.schema(lake.schema_of(DEPARTURES_FIELDS[:3])).parquet(folder)
+        parts.append(snap.withColumn("batch_id", F.lit(upto).cast("bigint")))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy("start_station_id", "window_start").agg(
         F.sum("departures").cast("bigint").alias("departures"))
 
 
+def compact_hourly_departures(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold all per-batch counts so far into a new snapshot folder under ``compacted``.
+
+    Readers switch to a snapshot only once it is complete (``_SUCCESS``), so a compaction
+    that stops half way changes nothing; the next attempt writes a folder of its own.
+    Existing folders are never rewritten. Returns the last batch id covered.
+    """
+    import uuid
+
+    inc = spark.read.schema(lake.schema_of(DEPARTURES_FIELDS)).parquet(state_dir + "/increments")
+    upto = inc.agg(F.max("batch_id")).first()[0]
+    prev, folder = _latest_snapshot(spark, state_dir)
+    if upto is None or upto == prev:
+        return upto
+    cols = ["start_station_id", "window_start", "departures"]
+    covered = inc.where(F.col("batch_id") <= upto).select(*cols)
+    if prev is not None:
+        covered = inc.where((F.col("batch_id") > prev) & (F.col("batch_id") <= upto)).select(*cols) \
+            .unionByName(spark.read.parquet(folder).select(*cols))
+    covered.groupBy("start_station_id", "window_start").agg(F.sum("departures").cast("bigint").alias("departures")) \
+        .write.mode("errorifexists").parquet(f"{state_dir}/compacted/{upto}-{uuid.uuid4().hex}")
+    return upto
+
+
 def hourly_departures_stream(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count departures per station and hour over the trip stream; return the table."""
     base = out_dir or session.work_dir(spark, raw_dir, "hourly_departures")

@@ -34,9 +34,15 @@ def test_hourly_departures_over_arrivals_and_restarts(spark, sf001, scratch):
     streams.start_hourly_departures(spark, zone, state, max_files_per_trigger=1).awaitTermination()
     # A restart with nothing new adds nothing; later files, with their late rows, add to it.
     streams.start_hourly_departures(spark, zone, state, max_files_per_trigger=1).awaitTermination()
+    first = streams.compact_hourly_departures(spark, state)
     _arrive(spark, raw, zone, names[half:])
     streams.start_hourly_departures(spark, zone, state, max_files_per_trigger=1).awaitTermination()
+    before = sorted(map(tuple, streams.hourly_departures_table(spark, state).collect()), key=str)
+    second = streams.compact_hourly_departures(spark, state)
+    assert second > first
+    assert streams.compact_hourly_departures(spark, state) == second
     got = streams.hourly_departures_table(spark, state)
+    assert sorted(map(tuple, got.collect()), key=str) == before
     t = typed_trips(raw).where(F.col("start_time").isNotNull())
     want = t.groupBy("start_station_id", F.date_trunc("hour", "start_time").alias("window_start")).count()
     assert_same_rows(got, want.collect())
