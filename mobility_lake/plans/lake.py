@@ -125,8 +125,15 @@ def read_lake_tables(spark: SparkSession, lake_dir: str) -> list[tuple[str, Data
 
 
 def check_lake(spark: SparkSession, lake_dir: str, raise_on_failure: bool = True) -> DataFrame:
-    """Report the row count of each of the six tables; raise after reporting if any is empty."""
+    """Report the row count of each of the six tables; raise after reporting if any is empty.
+
+    The report is written to ``<lake>/_reports/lake_check`` before any error is raised,
+    so a failed check leaves its findings behind.
+    """
     report = count_tables(spark, read_lake_tables(spark, lake_dir))
+    path = f"{lake_dir.rstrip('/')}/_reports/lake_check"
+    report.write.mode("overwrite").parquet(path)
+    report = spark.read.schema(report.schema).parquet(path)
     rows = report.collect()
     if raise_on_failure:
         require_passed(rows, "lake check")
