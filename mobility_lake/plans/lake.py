@@ -10,7 +10,6 @@ reports their row counts; ``lake_quality_check`` checks a lake already written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mobility_lake import session
 from mobility_lake.operators import dimensions as dims

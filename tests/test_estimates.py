@@ -1,7 +1,5 @@
 """Sketch-based estimates stay within their stated error of the exact answers."""
 
-import math
-
 from pyspark.sql import functions as F
 
 from mobility_lake.plans import network
@@ -43,4 +41,3 @@ def test_heavy_routes(spark, sf01):
         if c < 0.0025 * n:
             assert pair not in got
     assert all(abs(got[p] - exact[p]) <= 0.0005 * n for p in got)
-    assert not math.isnan(n)

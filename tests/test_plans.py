@@ -2,7 +2,7 @@
 
 import inspect
 
-from mobility_lake.plans import enrichment, exports, feeds, lake, landing, network, star, traffic
+from mobility_lake.plans import feeds, lake, landing, network, star, traffic
 
 LAZY_MODULES = [traffic, star, feeds, network]
 
@@ -48,4 +48,3 @@ def test_missing_rows_plus_trips_make_all_rows(spark, sf001, odd):
         assert (traffic.trips_missing_station(spark, d).count() + lake.build_trips(spark, d).count()
                 == read_raw(spark, d, "trip_rows").count())
         assert (landing.total_trip_rows(spark, d).first()[0] <= read_raw(spark, d, "trip_rows").count())
-    assert enrichment and exports
