@@ -28,6 +28,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def apply_recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """A session builder with ``RECOMMENDED_CONF`` applied."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
