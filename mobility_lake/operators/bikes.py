@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobility_lake.functions.calendar import truncate_ntz
+
 
 def bike_last_seen(trips: DataFrame) -> DataFrame:
     """Each bike's latest trip end (ties: later start, nulls last; then larger end station)."""
@@ -51,7 +53,7 @@ def bike_relocations(distinct_trips: DataFrame, bucket: str = "minute") -> DataF
     group. The union is every consecutive pair exactly once.
     """
     t = distinct_trips.where(F.col("bike_id").isNotNull() & F.col("start_time").isNotNull()) \
-        .withColumn("_b", F.date_trunc(bucket, "start_time"))
+        .withColumn("_b", truncate_ntz("start_time", bucket))
     w = Window.partitionBy("bike_id", "_b").orderBy(*_sort_key())
     within = t.select(
         "bike_id",

@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mobility_lake.functions.calendar import truncate_ntz
 from mobility_lake.functions.geo import haversine_km
 
 METRIC_FIELDS = (("model", "string"), ("metric", "string"), ("value", "double"))
@@ -145,10 +146,13 @@ def hourly_panel(trips: DataFrame) -> DataFrame:
     """Departures per (station, hour) for every hour between a station's first and last
     departure, zeros included, so the model also learns when nothing happens."""
     dep = trips.where(F.col("start_time").isNotNull()).select(
-        F.col("start_station_id").alias("station_id"), F.date_trunc("hour", "start_time").alias("hour_start"))
+        F.col("start_station_id").alias("station_id"), truncate_ntz("start_time", "hour").alias("hour_start"))
     counts = dep.groupBy("station_id", "hour_start").agg(F.count(F.lit(1)).alias("departures"))
     spans = counts.groupBy("station_id").agg(F.min("hour_start").alias("a"), F.max("hour_start").alias("b"))
-    hours = spans.select("station_id", F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
+    # Wall-clock hours from a to b: a plus 0..n whole hours, all as timestamp_ntz.
+    hours = spans.select("station_id", "a", F.explode(F.sequence(
+        F.lit(0), F.expr("timestampdiff(HOUR, a, b)"))).alias("h")) \
+        .select("station_id", F.expr("a + make_dt_interval(0, h)").alias("hour_start"))
     return hours.join(counts, ["station_id", "hour_start"], "left").fillna({"departures": 0})
 
 

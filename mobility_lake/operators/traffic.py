@@ -171,8 +171,8 @@ def station_daily_flow(trips: DataFrame) -> DataFrame:
 
 
 def duration_mismatch(trips: DataFrame, tolerance_sec: float = 1.0) -> DataFrame:
-    elapsed = (F.unix_micros(F.col("end_time").cast("timestamp")) -
-               F.unix_micros(F.col("start_time").cast("timestamp"))) / F.lit(1e6)
+    # Wall-clock difference of the two times; no session time zone is involved.
+    elapsed = F.expr("timestampdiff(MICROSECOND, start_time, end_time)") / F.lit(1e6)
     t = trips.where(F.col("duration_sec").isNotNull() & F.col("start_time").isNotNull()
                     & F.col("end_time").isNotNull())
     return t.withColumn("elapsed_sec", elapsed.cast("double")).where(

@@ -45,11 +45,12 @@ def station_demand_forecast(spark: SparkSession, raw_dir: str, out_dir: str | No
     session.ensure_checkpoint_dir(spark)
     trips = build_trips(spark, raw_dir)
     panel = models.hourly_panel(trips).checkpoint(eager=True)
-    last = panel.agg(F.max("hour_start")).first()[0]
-    if last is None:
+    if panel.isEmpty():
         return spark.createDataFrame([], "station_id int, hour_start timestamp_ntz, departures bigint, "
                                          "predicted double, baseline double")
-    cutoff = F.lit(last).cast("timestamp_ntz") - F.expr(f"INTERVAL {holdout_days} DAYS")
+    # The cutoff stays a Spark value (a scalar subquery), so wall-clock times never pass
+    # through a time zone.
+    cutoff = panel.select(F.max("hour_start")).scalar() - F.expr(f"INTERVAL {holdout_days} DAYS")
     feats = models.forecast_features(panel, build_stations(spark, raw_dir), build_weathers(spark, raw_dir),
                                      cutoff).checkpoint(eager=True)
     model, scored = models.train_demand_forecast(feats, cutoff)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobility_lake import session
+from mobility_lake.functions.calendar import truncate_ntz
 from mobility_lake.operators.dimensions import trips as typed_trips
 from mobility_lake.plans.sql_common import TRIPS_CTE, with_ctes
 from mobility_lake.sources import lake
@@ -92,7 +93,7 @@ def start_hourly_departures(spark: SparkSession, raw_dir: str, state_dir: str, t
     watermark is needed and a late row is counted in its own hour whenever it arrives.
     """
     trips = typed_trips(raw_trip_stream(spark, raw_dir, max_files_per_trigger)).where(F.col("start_time").isNotNull())
-    keyed = trips.select("start_station_id", F.date_trunc("hour", "start_time").alias("window_start"))
+    keyed = trips.select("start_station_id", truncate_ntz("start_time", "hour").alias("window_start"))
     return (keyed.writeStream.foreachBatch(_write_increment(state_dir + "/increments"))
             .option("checkpointLocation", state_dir + "/_checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
