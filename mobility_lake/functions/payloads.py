@@ -53,5 +53,9 @@ def parse(body: Column | str, schema: T.StructType) -> Column:
 
 
 def data_array_size(body: Column | str) -> Column:
-    """Size of the top-level ``data`` array, null when absent, not an array or not JSON."""
-    return F.size(parse(body, DATA_ARRAY_SCHEMA)["data"])
+    """Size of the top-level ``data`` array, null when absent, not an array or not JSON.
+
+    The null case is explicit because ``size(null)`` is -1 when ANSI mode is off.
+    """
+    data = parse(body, DATA_ARRAY_SCHEMA)["data"]
+    return F.when(data.isNotNull(), F.size(data))
