@@ -31,8 +31,12 @@ def approx_station_duration_quantiles(trips: DataFrame, accuracy: int = 10000) -
 
 
 def heavy_routes(trips: DataFrame, support: float = 0.005) -> DataFrame:
-    """Routes carrying at least ``support`` of all trips, with their trip counts."""
-    total = trips.select(F.count(F.lit(1))).scalar()
+    """Routes carrying at least ``support`` of all trips, with their trip counts.
+
+    The total is the sum of the route counts, taken as a scalar subquery over the same
+    aggregation; Spark reuses that aggregation's shuffle, so trips are scanned once.
+    """
     counts = trips.groupBy("start_station_id", "end_station_id").agg(
         F.count(F.lit(1)).alias("estimated_trips"))
+    total = counts.select(F.sum("estimated_trips")).scalar()
     return counts.where(F.col("estimated_trips") >= F.lit(support) * total)
