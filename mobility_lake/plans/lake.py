@@ -100,17 +100,46 @@ def regions_table(spark: SparkSession, raw_dir: str, lake_dir: str | None = None
     return lake.read_table(spark, path, lake.REGIONS)
 
 
-def write_lake(spark: SparkSession, raw_dir: str, lake_dir: str) -> None:
-    """Write all six tables. The time dimensions derive from the written trips table,
-    so the raw trip rows are scanned and typed once."""
+def write_lake_from(spark: SparkSession, raw: dict[str, DataFrame], lake_dir: str) -> None:
+    """Write all six tables from raw tables given as DataFrames (``trip_rows``,
+    ``station_rows``, ``weather_rows``, ``region_rows``, ``landed_files``). The time
+    dimensions derive from the written trips table, so raw trip rows are typed once."""
     trips_path = lake.table_path(lake_dir, lake.TRIPS)
-    lake.write_table(build_trips(spark, raw_dir), trips_path, lake.TRIPS)
+    lake.write_table(dims.trips(raw["trip_rows"]), trips_path, lake.TRIPS)
     written_trips = lake.read_table(spark, trips_path, lake.TRIPS)
-    start_time_table(spark, raw_dir, lake_dir, trips_df=written_trips)
-    end_time_table(spark, raw_dir, lake_dir, trips_df=written_trips)
-    stations_table(spark, raw_dir, lake_dir)
-    weather_table(spark, raw_dir, lake_dir)
-    regions_table(spark, raw_dir, lake_dir)
+    for layout, role in ((lake.START_TIME, "start"), (lake.END_TIME, "end")):
+        lake.write_table(dims.time_dimension(written_trips, role), lake.table_path(lake_dir, layout), layout)
+    lake.write_table(dims.station_dimension(raw["station_rows"], raw["landed_files"]),
+                     lake.table_path(lake_dir, lake.STATIONS), lake.STATIONS)
+    lake.write_table(dims.weather_dimension(raw["weather_rows"]), lake.table_path(lake_dir, lake.WEATHERS),
+                     lake.WEATHERS)
+    lake.write_table(dims.region_dimension(raw["region_rows"]), lake.table_path(lake_dir, lake.REGIONS),
+                     lake.REGIONS)
+
+
+def write_lake(spark: SparkSession, raw_dir: str, lake_dir: str) -> None:
+    """Write all six tables from the raw zone at ``raw_dir``."""
+    write_lake_from(spark, {n: read_raw(spark, raw_dir, n) for n in BUILD_INPUTS}, lake_dir)
+
+
+def build_lake_from_landing(spark: SparkSession, landing_root: str, lake_dir: str,
+                            raise_on_failure: bool = True) -> DataFrame:
+    """Build the lake straight from a landing folder of CSV files.
+
+    The folder holds one sub-folder per dataset (``trip_data``, ``station_data``,
+    ``weather_data``, ``region_data``). It is listed into a manifest (sizes, times,
+    header lines), each dataset is read with its files grouped by header so columns
+    match by name, and the six tables are written and checked as in ``build_lake``.
+    """
+    from mobility_lake.operators.landing import DATASET_TABLES
+    from mobility_lake.sources import files
+
+    session.ensure_checkpoint_dir(spark)
+    manifest = files.list_landed_files(spark, landing_root).checkpoint(eager=True)
+    raw = {table: files.read_landed_csv(spark, landing_root, manifest, ds) for ds, table in DATASET_TABLES.items()}
+    raw["landed_files"] = manifest
+    write_lake_from(spark, raw, lake_dir)
+    return check_lake(spark, lake_dir, raise_on_failure)
 
 
 def read_lake_tables(spark: SparkSession, lake_dir: str) -> list[tuple[str, DataFrame | None]]:

@@ -40,3 +40,39 @@ def test_landed_csv_round_trip(spark, sf001, scratch):
     back = files.read_landed_csv(spark, zone, manifest, "trip_data")
     want = read_raw(spark, sf001, "trip_rows").where(F.col("source_file").isin(names))
     assert_same_rows(typed_trips(back), typed_trips(want).collect())
+
+
+def test_lake_from_landing_matches_lake_from_tables(spark, sf001, scratch):
+    from mobility_lake.plans import lake
+    from mobility_lake.sources import lake as tables
+    from mobility_lake.sources.raw import RAW_TABLES
+
+    root = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    zone, work = os.path.join(root, "zone"), os.path.join(root, "work")
+    os.makedirs(zone)
+    os.makedirs(work)
+    # Land every raw dataset as CSV files named as in the manifest, columns in header order.
+    manifest = {r["path"]: r["header"] for r in read_raw(spark, sf001, "landed_files").collect()}
+    for table in ("trip_rows", "station_rows", "weather_rows", "region_rows"):
+        rows = read_raw(spark, sf001, table)
+        for name in sorted(r[0] for r in rows.select("source_file").distinct().collect()):
+            header = manifest.get(name)
+            cols = header.split(",") if header else [c for c in RAW_TABLES[table] if c != "source_file"]
+            part = rows.where(F.col("source_file") == name).select(
+                *[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in cols])
+            tmp = tempfile.mkdtemp(prefix="part-", dir=work)
+            part.coalesce(1).write.mode("overwrite").options(**files.CSV_OPTIONS).csv(tmp)
+            produced = [f for f in os.listdir(tmp) if f.endswith(".csv")][0]
+            target = os.path.join(zone, name)
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            os.replace(os.path.join(tmp, produced), target)
+    from_csv = tempfile.mkdtemp(prefix="lake-csv-", dir=scratch)
+    from_tables = tempfile.mkdtemp(prefix="lake-tab-", dir=scratch)
+    lake.build_lake_from_landing(spark, zone, from_csv, raise_on_failure=False)
+    lake.build_lake(spark, sf001, from_tables)
+    # The station files were written in the order they originally landed, so the same
+    # file wins per station.
+    for layout in tables.LAKE_TABLES:
+        got = tables.read_table(spark, f"{from_csv}/{layout.name}", layout)
+        want = tables.read_table(spark, f"{from_tables}/{layout.name}", layout)
+        assert_same_rows(got, want.collect())
