@@ -48,3 +48,13 @@ def test_missing_rows_plus_trips_make_all_rows(spark, sf001, odd):
         assert (traffic.trips_missing_station(spark, d).count() + lake.build_trips(spark, d).count()
                 == read_raw(spark, d, "trip_rows").count())
         assert (landing.total_trip_rows(spark, d).first()[0] <= read_raw(spark, d, "trip_rows").count())
+
+
+def test_dimension_joins_become_broadcasts_at_run_time(spark, sf001):
+    """No broadcast hint is given; adaptive execution measures the small dimension
+    sides and broadcasts them."""
+    df = star.trips_with_weather(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "BroadcastHashJoin" in plan
+    assert "broadcast" not in str(df._jdf.queryExecution().logical()).lower()
