@@ -48,6 +48,7 @@ DATA_ARRAY_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(S))])
 
 
 def parse(body: Column | str, schema: T.StructType) -> Column:
+    """``from_json`` of a payload body with ``schema``; unreadable parts become null."""
     b = F.col(body) if isinstance(body, str) else body
     return F.from_json(b, schema, {"mode": "PERMISSIVE"})
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_bikes_daily(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct bikes per day of start, HyperLogLog++ with relative error ``rsd``."""
     t = trips.where(F.col("start_time").isNotNull() & F.col("bike_id").isNotNull())
     return t.groupBy(F.to_date("start_time").alias("ride_date")).agg(
         F.approx_count_distinct("bike_id", rsd).cast("double").alias("bikes"))

@@ -33,6 +33,7 @@ def object_key(path: Column | str) -> Column:
 
 
 def file_manifest(landed_files: DataFrame) -> DataFrame:
+    """Every landed file as (key = folder/file, dataset = its folder, bytes)."""
     key = object_key("path")
     return landed_files.select(
         key.alias("key"),
@@ -42,6 +43,7 @@ def file_manifest(landed_files: DataFrame) -> DataFrame:
 
 
 def header_columns(header: Column | str) -> Column:
+    """Column names of a header line; an empty array for a missing header."""
     h = F.col(header) if isinstance(header, str) else header
     return F.when(h.isNull(), F.array().cast("array<string>")).otherwise(F.split(h, ",", -1))
 
@@ -86,6 +88,7 @@ def check_headers(landed_files: DataFrame, expected: dict[str, list[str]] = EXPE
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per named table with its row count, repeats included."""
     parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table_name"), "n_rows")
              for n, df in tables.items()]
     out = parts[0]
@@ -95,6 +98,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def file_count_check(landed_files: DataFrame, expected: int) -> DataFrame:
+    """Landed file count against the expected count, as one report row."""
     return landed_files.agg(F.count_distinct("path").alias("actual")).select(
         "actual", F.lit(expected).cast("int").alias("expected"),
         (F.col("actual") == F.lit(expected)).alias("passed"))

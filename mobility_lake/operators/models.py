@@ -127,6 +127,7 @@ def train_user_type_classifier(features: DataFrame, holdout_cols: list[str]):
 
 
 def user_type_report(spark, scored: DataFrame, prior: float, n_train: int) -> DataFrame:
+    """Held-out accuracy, AUC, majority baseline and sizes of the classifier."""
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"),
@@ -195,6 +196,7 @@ def train_demand_forecast(features: DataFrame, cutoff, max_iter: int = 12, seed:
 
 
 def forecast_report(spark, scored: DataFrame) -> DataFrame:
+    """Held-out MAE and RMSE of the forecast, with the seasonal-mean MAE beside them."""
     err = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(F.col("predicted") - F.col("departures"))).alias("mae"),

@@ -37,6 +37,7 @@ def station_feed(feed_payloads: DataFrame) -> DataFrame:
 
 
 def feed_catalogue(feed_payloads: DataFrame, lang: str = "en") -> DataFrame:
+    """Feeds a catalogue snapshot publishes for ``lang``: one row per (fetch, feed)."""
     parsed = feed_payloads.where(F.col("feed_name") == "gbfs").select(
         "fetch_id", F.try_element_at(P.parse("body", P.CATALOGUE_SCHEMA)["data"], F.lit(lang)).alias("l"))
     return parsed.select("fetch_id", F.inline(F.col("l.feeds"))).select(
@@ -61,6 +62,7 @@ def weather_elements(weather_payloads: DataFrame) -> DataFrame:
 
 
 def weather_feed(weather_payloads: DataFrame) -> DataFrame:
+    """One row per day element of each daily-history payload."""
     return weather_elements(weather_payloads).drop("pos")
 
 
@@ -72,6 +74,7 @@ def first_nearby_station(nearby_payloads: DataFrame) -> DataFrame:
 
 
 def weather_payload_health(weather_payloads: DataFrame) -> DataFrame:
+    """Per weather station: fetches, and how many were usable, empty or failed."""
     n = P.data_array_size("body")
     return weather_payloads.groupBy("station").agg(
         F.count(F.lit(1)).alias("fetches"),

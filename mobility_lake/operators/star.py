@@ -51,6 +51,7 @@ def trips_with_calendar(trips: DataFrame) -> DataFrame:
 
 
 def stations_with_regions(stations: DataFrame, regions: DataFrame) -> DataFrame:
+    """Stations plus their region name (null when the region is null or unknown)."""
     r = regions.select(F.col("region_id").alias("station_region_id"), "region_name")
     return stations.join(r, "station_region_id", "left").select(*stations.columns, "region_name")
 
@@ -100,6 +101,7 @@ def start_region(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def trips_by_region_month(trips: DataFrame, stations: DataFrame, regions: DataFrame) -> DataFrame:
+    """Trips by start region and calendar month, with the region name."""
     t = trips.where(F.col("start_time").isNotNull()).select(
         "start_station_id", F.year("start_time").cast("int").alias("year"),
         F.month("start_time").cast("int").alias("month"),
@@ -124,6 +126,7 @@ def daily_ridership_rollup(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def weather_station_coverage(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per weather station id of the station dimension: stations assigned and trips starting there."""
     per_station = trips.groupBy(F.col("start_station_id").alias("station_id")).agg(
         F.count(F.lit(1)).alias("n"))
     joined = stations.select("station_id", "weather_station_id").join(per_station, "station_id", "left")
@@ -143,16 +146,19 @@ def trip_endpoints(trips: DataFrame) -> DataFrame:
 
 
 def unknown_station_ids(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Station ids used by trips (per role) that the station dimension lacks, with trip counts."""
     known = stations.select("station_id")
     return trip_endpoints(trips).join(known, "station_id", "left_anti").select("role", "station_id", "trips")
 
 
 def stations_without_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Stations no trip starts or ends at."""
     used = trip_endpoints(trips).select("station_id")
     return stations.join(used, "station_id", "left_anti").select("station_id", "station_name")
 
 
 def station_utilization(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Monthly departures per station, per dock and day of the month."""
     t = trips.where(F.col("start_time").isNotNull()).select(
         F.col("start_station_id").alias("station_id"),
         F.year("start_time").cast("int").alias("year"),

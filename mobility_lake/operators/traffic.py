@@ -76,6 +76,7 @@ def known_access_method(trips: DataFrame, column: str = "rental_access_method",
 
 
 def trips_by_weekday_hour(trips: DataFrame) -> DataFrame:
+    """Trips by day of week (Sunday 1), hour of day and user type."""
     t = trips.where(F.col("start_time").isNotNull())
     return count_by(
         t,
@@ -129,6 +130,7 @@ def route_duration_stats(trips: DataFrame) -> DataFrame:
 
 
 def round_trip_share(trips: DataFrame) -> DataFrame:
+    """Per start station: trips, round trips back to it, and their share."""
     is_round = F.col("end_station_id") == F.col("start_station_id")
     return (
         trips.groupBy("start_station_id")
@@ -138,6 +140,7 @@ def round_trip_share(trips: DataFrame) -> DataFrame:
 
 
 def user_mix_by_station(trips: DataFrame) -> DataFrame:
+    """Per start station: trips, subscriber and customer trips, customer share."""
     return (
         trips.groupBy("start_station_id")
         .agg(
@@ -171,6 +174,7 @@ def station_daily_flow(trips: DataFrame) -> DataFrame:
 
 
 def duration_mismatch(trips: DataFrame, tolerance_sec: float = 1.0) -> DataFrame:
+    """Trips whose recorded duration differs from end minus start by more than ``tolerance_sec``."""
     # Wall-clock difference of the two times; no session time zone is involved.
     elapsed = F.expr("timestampdiff(MICROSECOND, start_time, end_time)") / F.lit(1e6)
     t = trips.where(F.col("duration_sec").isNotNull() & F.col("start_time").isNotNull()

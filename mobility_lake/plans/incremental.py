@@ -30,6 +30,7 @@ def _paths(base: str) -> tuple[str, str]:
 
 
 def load_log(spark: SparkSession, base: str) -> DataFrame:
+    """The load log: one row per loaded file with the load id that committed it."""
     _, log = _paths(base)
     if not lake.path_exists(spark, log):
         return spark.createDataFrame([], lake.schema_of(LOG_FIELDS))
@@ -37,6 +38,7 @@ def load_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pending_files(spark: SparkSession, raw_dir: str, base: str) -> DataFrame:
+    """Landed trip files not yet recorded as loaded."""
     files = read_raw(spark, raw_dir, "landed_files").where(F.col("dataset") == "trip_data").select("path")
     return files.join(load_log(spark, base).select("path"), "path", "left_anti")
 

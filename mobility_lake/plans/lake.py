@@ -34,20 +34,24 @@ def _lake(spark: SparkSession, raw_dir: str, lake_dir: str | None) -> str:
 # --- table builders (lazy) -------------------------------------------------------------
 
 def build_trips(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Typed trips of the raw zone (both station ids readable), not written."""
     return dims.trips(read_raw(spark, raw_dir, "trip_rows"))
 
 
 def build_stations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The station dimension of the raw zone (latest-landed row per id), not written."""
     return dims.station_dimension(
         read_raw(spark, raw_dir, "station_rows"), read_raw(spark, raw_dir, "landed_files")
     )
 
 
 def build_weathers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The daily weather dimension of the raw zone, not written."""
     return dims.weather_dimension(read_raw(spark, raw_dir, "weather_rows"))
 
 
 def build_regions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The region dimension of the raw zone, not written."""
     return dims.region_dimension(read_raw(spark, raw_dir, "region_rows"))
 
 

@@ -113,4 +113,5 @@ regions AS (
 
 
 def with_ctes(*ctes: str, body: str) -> str:
+    """A statement of the given common table expressions followed by ``body``."""
     return "WITH " + ",".join(ctes) + "\n" + body

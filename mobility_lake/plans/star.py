@@ -139,6 +139,7 @@ _HAVERSINE = """(2 * 6371.0088 * asin(least(1.0, sqrt(
 
 
 def sql_haversine(lat1, lon1, lat2, lon2) -> str:
+    """Haversine distance in km as a DuckDB expression over four column names."""
     return _HAVERSINE.format(lat1=lat1, lon1=lon1, lat2=lat2, lon2=lon2)
 
 

@@ -82,6 +82,7 @@ LAKE_TABLES = (TRIPS, START_TIME, END_TIME, STATIONS, WEATHERS, REGIONS)
 
 
 def table_path(lake: str, layout: TableLayout | str) -> str:
+    """Folder of a table under the lake root."""
     name = layout if isinstance(layout, str) else layout.name
     return f"{lake.rstrip('/')}/{name}"
 

@@ -39,6 +39,7 @@ RAW_TABLES = {
 
 
 def raw_path(raw_dir: str, name: str) -> str:
+    """Path of one raw table under the raw zone root."""
     return f"{raw_dir.rstrip('/')}/{name}.parquet"
 
 
