@@ -8,6 +8,7 @@ the jobs' work (see ``mobility_lake.functions.readers``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # The raw inputs and the columns each job relies on.
 RAW_TABLES = {
@@ -38,6 +39,32 @@ RAW_TABLES = {
 }
 
 
+# Types of the columns that are not landed as text; every other raw column is a string.
+_TYPED_COLUMNS = {
+    ("weather_sites", "lat"): T.DoubleType(),
+    ("weather_sites", "lon"): T.DoubleType(),
+    ("weather_sites", "elevation_m"): T.IntegerType(),
+    ("weather_payloads", "fetch_id"): T.LongType(),
+    ("weather_payloads", "fetched_at"): T.TimestampNTZType(),
+    ("weather_payloads", "http_status"): T.IntegerType(),
+    ("nearby_payloads", "fetch_id"): T.LongType(),
+    ("nearby_payloads", "station_id"): T.LongType(),
+    ("nearby_payloads", "lat"): T.DoubleType(),
+    ("nearby_payloads", "lon"): T.DoubleType(),
+    ("nearby_payloads", "fetched_at"): T.TimestampNTZType(),
+    ("feed_payloads", "fetch_id"): T.LongType(),
+    ("feed_payloads", "fetched_at"): T.TimestampNTZType(),
+    ("landed_files", "size_bytes"): T.LongType(),
+    ("landed_files", "modified_at"): T.TimestampNTZType(),
+}
+
+
+def raw_schema(name: str) -> T.StructType:
+    """Declared schema of a raw table, so reads skip inferring it from file footers."""
+    return T.StructType([T.StructField(c, _TYPED_COLUMNS.get((name, c), T.StringType()))
+                         for c in RAW_TABLES[name]])
+
+
 def raw_path(raw_dir: str, name: str) -> str:
     """Path of one raw table under the raw zone root."""
     return f"{raw_dir.rstrip('/')}/{name}.parquet"
@@ -47,7 +74,7 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """One raw input table of the zone rooted at ``raw_dir``."""
     if name not in RAW_TABLES:
         raise KeyError(f"unknown raw table {name!r}")
-    return spark.read.parquet(raw_path(raw_dir, name))
+    return spark.read.schema(raw_schema(name)).parquet(raw_path(raw_dir, name))
 
 
 def validate_raw(spark: SparkSession, raw_dir: str, names) -> None:
@@ -55,7 +82,7 @@ def validate_raw(spark: SparkSession, raw_dir: str, names) -> None:
     problems = []
     for name in names:
         try:
-            cols = set(read_raw(spark, raw_dir, name).columns)
+            cols = set(spark.read.parquet(raw_path(raw_dir, name)).columns)
         except Exception as exc:  # an unreadable input is reported, not hidden
             problems.append(f"{name}: unreadable ({type(exc).__name__})")
             continue

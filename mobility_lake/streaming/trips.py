@@ -16,7 +16,7 @@ from mobility_lake.functions.calendar import truncate_ntz
 from mobility_lake.operators.dimensions import trips as typed_trips
 from mobility_lake.plans.sql_common import TRIPS_CTE, with_ctes
 from mobility_lake.sources import lake
-from mobility_lake.sources.raw import raw_path
+from mobility_lake.sources.raw import raw_path, raw_schema
 
 # Each station's rows of a micro-batch are spread over this many writers, so a hot
 # station does not make one task write a large share of the batch.
@@ -31,14 +31,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def raw_trip_stream(spark: SparkSession, raw_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw trip rows as a stream; the schema is taken from the landed table.
+    """Raw trip rows as a stream, with the declared raw schema.
 
     A trip-rows folder is watched for new Parquet files; a single trip-rows file is
     watched through its folder, filtered to that file name.
     """
     path = raw_path(raw_dir, "trip_rows")
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(raw_schema("trip_rows"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
