@@ -75,12 +75,12 @@ def _apply(op: DataFrame, vec: DataFrame) -> DataFrame:
         .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("a") * F.col("x")).alias("x"))
 
 
-def _add(nodes: DataFrame, *vecs: DataFrame) -> DataFrame:
-    out = nodes
-    for i, v in enumerate(vecs):
-        out = out.join(v.withColumnRenamed("x", f"x{i}"), "id", "left")
-    total = sum((F.coalesce(f"x{i}", F.lit(0.0)) for i in range(len(vecs))), F.lit(0.0))
-    return out.select("id", total.alias("x"))
+def _add(base: DataFrame, *vecs: DataFrame) -> DataFrame:
+    """Entry-wise sum of vectors; ``base`` holds every node, the others may be sparse."""
+    out = base
+    for v in vecs:
+        out = out.unionByName(v)
+    return out.groupBy("id").agg(F.sum("x").alias("x"))
 
 
 def _squaring_rows(op: DataFrame) -> int:
@@ -139,7 +139,7 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                 break
             squared = _square(op).checkpoint(eager=True)
             entries = squared.count()
-        s = _add(nodes, s, _apply(op, s)).checkpoint(eager=True)
+        s = _add(s, _apply(op, s)).checkpoint(eager=True)
         power = power * power
         if squared is None:
             break
@@ -151,7 +151,7 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         z, err, step, held = s, power, 0, []
         while err > tol:
             step += 1
-            z = _add(nodes, s, _apply(op, z))
+            z = _add(s, _apply(op, z))
             if step % CHECKPOINT_EVERY == 0:
                 z = z.checkpoint(eager=True)
                 for h in held:
