@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mobility_lake import session
 from mobility_lake.operators import dimensions as dims
-from mobility_lake.operators.quality import count_tables, require_passed
+from mobility_lake.operators.quality import REPORT_SCHEMA, count_tables, require_passed
 from mobility_lake.plans.sql_common import (
     REGIONS_CTE,
     STATIONS_CTE,
@@ -31,6 +31,12 @@ def _lake(spark: SparkSession, raw_dir: str, lake_dir: str | None) -> str:
     return lake_dir or session.lake_dir(spark, raw_dir)
 
 
+def _tables(spark: SparkSession, raw_dir: str, lake_dir: str | None) -> str:
+    """Where a single-table job writes by default: apart from the lake ``build_lake``
+    writes, so one job's rewrite never replaces files another job's result still reads."""
+    return lake_dir or session.work_dir(spark, raw_dir, "tables")
+
+
 # --- table builders (lazy) -------------------------------------------------------------
 
 def build_trips(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -59,13 +65,13 @@ def build_regions(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def trips_table(spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the trips fact table partitioned by start station; return it as read back."""
-    path = lake.table_path(_lake(spark, raw_dir, lake_dir), lake.TRIPS)
+    path = lake.table_path(_tables(spark, raw_dir, lake_dir), lake.TRIPS)
     lake.write_table(build_trips(spark, raw_dir), path, lake.TRIPS)
     return lake.read_table(spark, path, lake.TRIPS)
 
 
 def _time_table(spark, raw_dir, lake_dir, layout, role, trips_df=None):
-    path = lake.table_path(_lake(spark, raw_dir, lake_dir), layout)
+    path = lake.table_path(_tables(spark, raw_dir, lake_dir), layout)
     source = trips_df if trips_df is not None else build_trips(spark, raw_dir)
     lake.write_table(dims.time_dimension(source, role), path, layout)
     return lake.read_table(spark, path, layout)
@@ -85,21 +91,21 @@ def end_time_table(spark: SparkSession, raw_dir: str, lake_dir: str | None = Non
 
 def stations_table(spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the station dimension: one typed row per station id, latest landed file wins."""
-    path = lake.table_path(_lake(spark, raw_dir, lake_dir), lake.STATIONS)
+    path = lake.table_path(_tables(spark, raw_dir, lake_dir), lake.STATIONS)
     lake.write_table(build_stations(spark, raw_dir), path, lake.STATIONS)
     return lake.read_table(spark, path, lake.STATIONS)
 
 
 def weather_table(spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the daily weather dimension: one row per weather station and day."""
-    path = lake.table_path(_lake(spark, raw_dir, lake_dir), lake.WEATHERS)
+    path = lake.table_path(_tables(spark, raw_dir, lake_dir), lake.WEATHERS)
     lake.write_table(build_weathers(spark, raw_dir), path, lake.WEATHERS)
     return lake.read_table(spark, path, lake.WEATHERS)
 
 
 def regions_table(spark: SparkSession, raw_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the region dimension: one row per region id."""
-    path = lake.table_path(_lake(spark, raw_dir, lake_dir), lake.REGIONS)
+    path = lake.table_path(_tables(spark, raw_dir, lake_dir), lake.REGIONS)
     lake.write_table(build_regions(spark, raw_dir), path, lake.REGIONS)
     return lake.read_table(spark, path, lake.REGIONS)
 
@@ -162,11 +168,9 @@ def check_lake(spark: SparkSession, lake_dir: str, raise_on_failure: bool = True
     The report is written to ``<lake>/_reports/lake_check`` before any error is raised,
     so a failed check leaves its findings behind.
     """
-    report = count_tables(spark, read_lake_tables(spark, lake_dir))
-    path = f"{lake_dir.rstrip('/')}/_reports/lake_check"
-    report.write.mode("overwrite").parquet(path)
-    report = spark.read.schema(report.schema).parquet(path)
-    rows = report.collect()
+    rows = count_tables(spark, read_lake_tables(spark, lake_dir)).collect()
+    report = spark.createDataFrame(rows, REPORT_SCHEMA)
+    report.write.mode("overwrite").parquet(f"{lake_dir.rstrip('/')}/_reports/lake_check")
     if raise_on_failure:
         require_passed(rows, "lake check")
     return report

@@ -61,11 +61,11 @@ def raw_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 def raw_zone_check(spark: SparkSession, raw_dir: str, expected: int = EXPECTED_FILE_COUNT,
                    raise_on_failure: bool = True) -> DataFrame:
     """Require the expected number of landed files; raise after reporting otherwise."""
-    report = landing.file_count_check(read_raw(spark, raw_dir, "landed_files"), expected)
-    path = session.work_dir(spark, raw_dir, "reports") + "/raw_zone_check"
-    report.write.mode("overwrite").parquet(path)
-    report = spark.read.parquet(path)
-    row = report.collect()[0]
+    check = landing.file_count_check(read_raw(spark, raw_dir, "landed_files"), expected)
+    rows = check.collect()
+    report = spark.createDataFrame(rows, check.schema)
+    report.write.mode("overwrite").parquet(session.work_dir(spark, raw_dir, "reports") + "/raw_zone_check")
+    row = rows[0]
     if raise_on_failure and not row["passed"]:
         raise QualityCheckFailed(f"landing zone holds {row['actual']} files, expected {expected}")
     return report
