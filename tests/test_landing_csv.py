@@ -76,3 +76,21 @@ def test_lake_from_landing_matches_lake_from_tables(spark, sf001, scratch):
         got = tables.read_table(spark, f"{from_csv}/{layout.name}", layout)
         want = tables.read_table(spark, f"{from_tables}/{layout.name}", layout)
         assert_same_rows(got, want.collect())
+
+
+def test_file_shapes_from_a_listed_landing(spark, scratch):
+    from mobility_lake.operators import landing
+
+    zone = tempfile.mkdtemp(prefix="zone-", dir=scratch)
+    os.makedirs(os.path.join(zone, "region_data"))
+    # Made-up region files: two rows, header only, and zero bytes.
+    with open(os.path.join(zone, "region_data", "a.csv"), "w") as f:
+        f.write('region_id,name\n3,Harborview\n5,"East, bank"\n')
+    with open(os.path.join(zone, "region_data", "b.csv"), "w") as f:
+        f.write("region_id,name\n")
+    open(os.path.join(zone, "region_data", "c.csv"), "w").close()
+    manifest = files.list_landed_files(spark, zone)
+    rows = files.read_landed_csv(spark, zone, manifest, "region_data")
+    shapes = {r[0]: (r[1], r[2]) for r in landing.file_shapes(manifest, {"region_data": rows}).collect()}
+    assert shapes == {"region_data/a.csv": (2, 2), "region_data/b.csv": (0, 2), "region_data/c.csv": (0, 0)}
+    assert sorted(r["name"] for r in rows.collect()) == ["East, bank", "Harborview"]
