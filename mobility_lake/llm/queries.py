@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mobility_lake.llm import fuzzy_lines, line_rules, ngram_join, source_mix
+from mobility_lake.llm import fuzzy_lines, line_rules, ngram_join, repeated_passages, source_mix, token_counts, token_files
+from mobility_lake.llm.tables import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +38,25 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(
         "doc_id", F.col("line_dedup_lines").alias("n_lines"), F.col("line_dedup_removed").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without runs of 35 words that occur again anywhere."""
+    return repeated_passages.remove_repeated_passages(_table(spark, folder, "documents")).drop("kept_text")
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents into seekable token files, and describe each document as read back."""
+    docs = _table(spark, folder, "documents")
+    return token_files.read_token_files(token_files.write_token_files(docs, _tokenizer("byte_bpe_50k.json"), scratch_path(docs, "token-ids")))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 512; starts with an empty cache."""
+    docs = _table(spark, folder, "documents")
+    counts = token_counts.count_tokens(docs, _tokenizer("byte_bpe_50k.json"), scratch_path(docs, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
