@@ -29,10 +29,57 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(rest)}
 
 
-class TextEncoder:
-    """Encodes slices of text; keeps the ids of the pieces it has met, up to a fixed number."""
+class PieceIds:
+    """Ids of stretches of text, worked out once each and kept, up to a fixed number of them."""
+
+    def __init__(self):
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.first, self.ids, self.used = np.zeros(1, np.int64), np.zeros(1 << 16, np.uint32), 0
+
+    def _work_out(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids of each piece, all ids)."""
+        raise NotImplementedError
+
+    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        sizes, ids = self._work_out(pieces)
+        total = self.used + len(ids)
+        if total > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.used], np.zeros(total, np.uint32)])
+        self.ids[self.used : total] = ids
+        known = np.concatenate([self.known, hashes])
+        entry = np.concatenate([self.entry, len(self.first) - 1 + np.arange(len(hashes))])
+        order = np.argsort(known, kind="stable")
+        self.known, self.entry = known[order], entry[order]
+        self.first = np.concatenate([self.first, self.used + np.cumsum(sizes)])
+        self.used = total
+
+    def _entries(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Where the ids of each piece are kept; works out those not met before."""
+        hashes, example, back = np.unique(text_hashes(data, start, end), return_index=True, return_inverse=True)
+        if len(self.known) + len(hashes) > MAX_PIECES:
+            self._forget()
+        at = np.searchsorted(self.known, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != hashes[inside]
+        if new.any():
+            raw = data.tobytes()
+            self._learn(hashes[new], [raw[start[i] : end[i]] for i in example[new]])
+        return self.entry[np.searchsorted(self.known, hashes)][back]
+
+    def _gather(self, entry: np.ndarray, size: np.ndarray) -> np.ndarray:
+        ends = np.cumsum(size)
+        return self.ids[np.repeat(self.first[entry] - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+class TextEncoder(PieceIds):
+    """Encodes slices of text with a ``tokenizers`` file."""
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -46,16 +93,11 @@ class TextEncoder:
         added = [re.escape(t["content"].encode()) for t in settings.get("added_tokens", [])]
         self.whole = re.compile(b"|".join(_OTHER_SPACE + added))
         self.letters = _byte_letters()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.first, self.ids, self.used = np.zeros(1, np.int64), np.zeros(1 << 16, np.uint32), 0
 
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+    def _work_out(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         found: list[list[int] | None] = []
         other = []
         for piece in pieces:
@@ -68,30 +110,7 @@ class TextEncoder:
         for i, ids in zip(other, self._library([pieces[i].decode() for i in other])):
             found[i] = ids
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        total = self.used + int(sizes.sum())
-        if total > len(self.ids):
-            self.ids = np.concatenate([self.ids[: self.used], np.zeros(total, np.uint32)])
-        self.ids[self.used : total] = np.fromiter((i for ids in found for i in ids), np.uint32, total - self.used)
-        known = np.concatenate([self.known, hashes])
-        entry = np.concatenate([self.entry, len(self.first) - 1 + np.arange(len(hashes))])
-        order = np.argsort(known, kind="stable")
-        self.known, self.entry = known[order], entry[order]
-        self.first = np.concatenate([self.first, self.used + np.cumsum(sizes)])
-        self.used = total
-
-    def _entries(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Where the ids of each piece are kept; encodes those not met before."""
-        hashes, example, back = np.unique(text_hashes(data, start, end), return_index=True, return_inverse=True)
-        if len(self.known) + len(hashes) > MAX_PIECES:
-            self._forget()
-        at = np.searchsorted(self.known, hashes)
-        new = np.ones(len(hashes), bool)
-        inside = at < len(self.known)
-        new[inside] = self.known[at[inside]] != hashes[inside]
-        if new.any():
-            raw = data.tobytes()
-            self._learn(hashes[new], [raw[start[i] : end[i]] for i in example[new]])
-        return self.entry[np.searchsorted(self.known, hashes)][back]
+        return sizes, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, want_ids: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids of each document, all ids); the ids are empty if not wanted."""
@@ -118,8 +137,7 @@ class TextEncoder:
             counts[d] = len(ids)
         if not want_ids:
             return counts, np.zeros(0, np.uint32)
-        ends = np.cumsum(size)
-        ids = self.ids[np.repeat(self.first[entry] - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
+        ids = self._gather(entry, size)
         if apart:
             split_first = np.concatenate([[0], np.cumsum(np.where(np.isin(np.arange(n_docs), whole), 0, counts))])
             parts = [np.array(apart[d], np.uint32) if d in apart else ids[split_first[d] : split_first[d + 1]] for d in range(n_docs)]
