@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from mobility_lake.llm import fuzzy_lines, line_rules, ngram_join, repeated_passages, source_mix, token_counts, token_files
+from mobility_lake.llm import fuzzy_lines, language_id, line_rules, ngram_join, piece_matching, repeated_passages
+from mobility_lake.llm import source_mix, token_counts, token_files, vector_tree
 from mobility_lake.llm.tables import scratch_path
 
 
@@ -60,3 +61,27 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     counts = token_counts.count_tokens(docs, _tokenizer("byte_bpe_50k.json"), scratch_path(docs, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_tree.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, their checksum, and whether they decode to its text."""
+    docs = _table(spark, folder, "documents")
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = piece_matching.encode_pieces(docs.select(F.struct("doc_id", F.xxhash64(F.translate(F.coalesce("text", F.lit("")), "\u2581", " ")).alias("text_key")).alias("doc_id"), "text"), model)
+    decoded = piece_matching.decode_pieces(encoded, model)
+    return decoded.select("doc_id.doc_id", "n_pieces", "ids_crc32", (F.xxhash64("text") == F.col("doc_id.text_key")).alias("round_trip"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of each document; a third of them is held out of the training."""
+    docs = _table(spark, folder, "documents")
+    part = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3, F.lit(1))
+    network = language_id.learn_languages(docs.where(part != 1))
+    found = language_id.identify_languages(docs, network)
+    return found.select("doc_id", (part == 1).alias("held_out"), "lang_pred", "score")
