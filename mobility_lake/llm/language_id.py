@@ -22,7 +22,7 @@ TEXTS_PER_LANGUAGE = 800
 EXCERPT = 300
 WINDOW = 64
 UNITS = 8
-STEPS = 500
+STEPS = 300
 BATCH = 256
 RATE = 0.02
 SIDE_BY_SIDE = 2048
