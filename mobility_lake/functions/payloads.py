@@ -47,10 +47,19 @@ CATALOGUE_SCHEMA = T.StructType([
 DATA_ARRAY_SCHEMA = T.StructType([T.StructField("data", T.ArrayType(S))])
 
 
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse(body: Column | str, schema: T.StructType) -> Column:
-    """``from_json`` of a payload body with ``schema``; unreadable parts become null."""
+    """``from_json`` of a payload body with ``schema``; unreadable parts become null.
+
+    Only valid JSON counts. The parser stops where the first value ends, so the body is read as a
+    member of an object whose last member shows that nothing else followed it.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, schema, {"mode": "PERMISSIVE"})
+    whole = T.StructType([T.StructField("payload", schema), T.StructField("nothing_after_payload", S)])
+    parsed = F.from_json(F.concat(F.lit('{"payload":'), b, F.lit(',"nothing_after_payload":"yes"}')), whole, STRICT_JSON)
+    return F.when(parsed["nothing_after_payload"] == "yes", parsed["payload"])
 
 
 def data_array_size(body: Column | str) -> Column:

@@ -175,7 +175,7 @@ _WEATHER_ELEMENTS = f"""
 weather_elements AS (
   SELECT fetch_id, fetched_at, station, pos,
          CASE WHEN regexp_full_match(e->>'date', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(e->>'date' AS DATE) END AS date,
-         {', '.join(f"{_num(chr(101) + '->>' + repr(r))} AS {r}" for r in READINGS)}
+         {', '.join(f"{_num("e->>'" + r + "'")} AS {r}" for r in READINGS)}
   FROM (SELECT fetch_id, fetched_at, station,
                unnest(range(CAST(json_array_length(body::JSON->'data') AS BIGINT))) AS pos,
                unnest(CAST(body::JSON->'data' AS JSON[])) AS e

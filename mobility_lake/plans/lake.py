@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mobility_lake import session
 from mobility_lake.operators import dimensions as dims
-from mobility_lake.operators.quality import REPORT_SCHEMA, count_tables, require_passed
+from mobility_lake.operators.quality import REPORT_SCHEMA, QualityCheckFailed, count_tables, require_passed
 from mobility_lake.plans.sql_common import (
     REGIONS_CTE,
     STATIONS_CTE,
@@ -110,26 +110,39 @@ def regions_table(spark: SparkSession, raw_dir: str, lake_dir: str | None = None
     return lake.read_table(spark, path, lake.REGIONS)
 
 
-def write_lake_from(spark: SparkSession, raw: dict[str, DataFrame], lake_dir: str) -> None:
+def write_lake_from(spark: SparkSession, raw: dict[str, DataFrame], lake_dir: str) -> dict[str, Exception]:
     """Write all six tables from raw tables given as DataFrames (``trip_rows``,
     ``station_rows``, ``weather_rows``, ``region_rows``, ``landed_files``). The time
-    dimensions derive from the written trips table, so raw trip rows are typed once."""
-    trips_path = lake.table_path(lake_dir, lake.TRIPS)
-    lake.write_table(dims.trips(raw["trip_rows"]), trips_path, lake.TRIPS)
-    written_trips = lake.read_table(spark, trips_path, lake.TRIPS)
-    for layout, role in ((lake.START_TIME, "start"), (lake.END_TIME, "end")):
-        lake.write_table(dims.time_dimension(written_trips, role), lake.table_path(lake_dir, layout), layout)
-    lake.write_table(dims.station_dimension(raw["station_rows"], raw["landed_files"]),
-                     lake.table_path(lake_dir, lake.STATIONS), lake.STATIONS)
-    lake.write_table(dims.weather_dimension(raw["weather_rows"]), lake.table_path(lake_dir, lake.WEATHERS),
-                     lake.WEATHERS)
-    lake.write_table(dims.region_dimension(raw["region_rows"]), lake.table_path(lake_dir, lake.REGIONS),
-                     lake.REGIONS)
-
+    dimensions derive from the written trips table, so raw trip rows are typed once.
 
-def write_lake(spark: SparkSession, raw_dir: str, lake_dir: str) -> None:
-    """Write all six tables from the raw zone at ``raw_dir``."""
-    write_lake_from(spark, {n: read_raw(spark, raw_dir, n) for n in BUILD_INPUTS}, lake_dir)
+    A table that can't be written doesn't stop the others. Returns the errors by table name."""
+    trips_path = lake.table_path(lake_dir, lake.TRIPS)
+    failed: dict[str, Exception] = {}
+
+    def written_trips() -> DataFrame:
+        if lake.TRIPS.name in failed:
+            raise failed[lake.TRIPS.name]
+        return lake.read_table(spark, trips_path, lake.TRIPS)
+
+    tables = [
+        (lake.TRIPS, lambda: dims.trips(raw["trip_rows"])),
+        (lake.START_TIME, lambda: dims.time_dimension(written_trips(), "start")),
+        (lake.END_TIME, lambda: dims.time_dimension(written_trips(), "end")),
+        (lake.STATIONS, lambda: dims.station_dimension(raw["station_rows"], raw["landed_files"])),
+        (lake.WEATHERS, lambda: dims.weather_dimension(raw["weather_rows"])),
+        (lake.REGIONS, lambda: dims.region_dimension(raw["region_rows"])),
+    ]
+    for layout, rows in tables:
+        try:
+            lake.write_table(rows(), lake.table_path(lake_dir, layout), layout)
+        except Exception as error:  # reported with the row counts, then raised
+            failed[layout.name] = error
+    return failed
+
+
+def write_lake(spark: SparkSession, raw_dir: str, lake_dir: str) -> dict[str, Exception]:
+    """Write all six tables from the raw zone at ``raw_dir``; returns the errors by table name."""
+    return write_lake_from(spark, {n: read_raw(spark, raw_dir, n) for n in BUILD_INPUTS}, lake_dir)
 
 
 def build_lake_from_landing(spark: SparkSession, landing_root: str, lake_dir: str,
@@ -148,8 +161,7 @@ def build_lake_from_landing(spark: SparkSession, landing_root: str, lake_dir: st
     manifest = files.list_landed_files(spark, landing_root).checkpoint(eager=True)
     raw = {table: files.read_landed_csv(spark, landing_root, manifest, ds) for ds, table in DATASET_TABLES.items()}
     raw["landed_files"] = manifest
-    write_lake_from(spark, raw, lake_dir)
-    return check_lake(spark, lake_dir, raise_on_failure)
+    return check_lake(spark, lake_dir, raise_on_failure, write_lake_from(spark, raw, lake_dir))
 
 
 def read_lake_tables(spark: SparkSession, lake_dir: str) -> list[tuple[str, DataFrame | None]]:
@@ -162,17 +174,25 @@ def read_lake_tables(spark: SparkSession, lake_dir: str) -> list[tuple[str, Data
     return out
 
 
-def check_lake(spark: SparkSession, lake_dir: str, raise_on_failure: bool = True) -> DataFrame:
+def check_lake(spark: SparkSession, lake_dir: str, raise_on_failure: bool = True,
+               failed: dict[str, Exception] | None = None) -> DataFrame:
     """Report the row count of each of the six tables; raise after reporting if any is empty.
 
+    A table in ``failed`` (its last write broke off) counts as empty, whatever its folder holds.
+
     The report is written to ``<lake>/_reports/lake_check`` before any error is raised,
     so a failed check leaves its findings behind.
     """
-    rows = count_tables(spark, read_lake_tables(spark, lake_dir)).collect()
+    failed = failed or {}
+    tables = [(name, None if name in failed else df) for name, df in read_lake_tables(spark, lake_dir)]
+    rows = count_tables(spark, tables).collect()
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     report.write.mode("overwrite").parquet(f"{lake_dir.rstrip('/')}/_reports/lake_check")
     if raise_on_failure:
-        require_passed(rows, "lake check")
+        try:
+            require_passed(rows, "lake check")
+        except QualityCheckFailed as error:
+            raise error from next(iter(failed.values()), None)
     return report
 
 
@@ -181,17 +201,16 @@ def build_lake(spark: SparkSession, raw_dir: str, lake_dir: str | None = None,
     """Validate the raw zone, rebuild all six tables, read them back and report counts."""
     target = _lake(spark, raw_dir, lake_dir)
     validate_raw(spark, raw_dir, BUILD_INPUTS)
-    write_lake(spark, raw_dir, target)
-    return check_lake(spark, target, raise_on_failure)
+    return check_lake(spark, target, raise_on_failure, write_lake(spark, raw_dir, target))
 
 
 def lake_quality_check(spark: SparkSession, raw_dir: str, lake_dir: str | None = None,
                        raise_on_failure: bool = True) -> DataFrame:
-    """Check the lake built from ``raw_dir``; the lake is built first if it is not there."""
+    """Check the lake built from ``raw_dir``. Only a lake that was never built is built first; a
+    table missing from an existing lake is a failure."""
     target = _lake(spark, raw_dir, lake_dir)
-    if not lake.path_exists(spark, lake.table_path(target, lake.TRIPS)):
-        write_lake(spark, raw_dir, target)
-    return check_lake(spark, target, raise_on_failure)
+    failed = {} if lake.path_exists(spark, target) else write_lake(spark, raw_dir, target)
+    return check_lake(spark, target, raise_on_failure, failed)
 
 
 # --- reference statements --------------------------------------------------------------

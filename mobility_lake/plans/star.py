@@ -119,7 +119,7 @@ def route_graph_nodes(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     """Write stations as graph nodes (CSV with header); return them as read back."""
     path = out_dir or session.work_dir(spark, raw_dir, "route_graph") + "/nodes"
     files.write_csv(star.graph_nodes(build_trips(spark, raw_dir), build_stations(spark, raw_dir)), path)
-    return files.read_csv(spark, path, NODE_SCHEMA)
+    return files.read_exported_csv(spark, path, NODE_SCHEMA)
 
 
 def route_graph_edges(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,7 +128,7 @@ def route_graph_edges(spark: SparkSession, raw_dir: str, out_dir: str | None = N
 
     path = out_dir or session.work_dir(spark, raw_dir, "route_graph") + "/edges"
     files.write_csv(route_edges(build_trips(spark, raw_dir)), path)
-    return files.read_csv(spark, path, EDGE_SCHEMA)
+    return files.read_exported_csv(spark, path, EDGE_SCHEMA)
 
 
 # --- reference statements --------------------------------------------------------------

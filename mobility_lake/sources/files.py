@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# Keep blanks at the ends of values, and tell an empty text (quoted) from null (nothing).
+EXACT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def to_csv_ready(df: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def to_csv_ready(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a CSV folder with one header line per file; nulls as empty fields."""
-    (to_csv_ready(df).write.mode(mode).options(**CSV_OPTIONS)
+    (to_csv_ready(df).write.mode(mode).options(**CSV_OPTIONS, **EXACT_OPTIONS)
      .option("quoteAll", "false").option("nullValue", "").option("emptyValue", '""')
      .csv(path))
 
@@ -48,6 +50,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote: every text comes back as it was, line breaks included."""
+    reader = spark.read.options(**CSV_OPTIONS, **EXACT_OPTIONS, multiLine="true", emptyValue="", nullValue="\u0000")
+    return (reader.schema(schema) if schema is not None else reader).csv(path)
+
+
 FACT_FIELDS = T.StructType([
     T.StructField("uri", T.StringType()),
     T.StructField("size_bytes", T.LongType()),

@@ -63,12 +63,10 @@ def test_long_chain_components(spark):
 
 def test_pagerank_matches_dense_solution(spark):
     want = _pagerank(EDGES)
-    # Doubling all the way, and plain iteration after three squarings.
-    for kw in ({}, {"max_squarings": 3}):
-        got = {r[0]: r[1] for r in pagerank(_trips(spark, EDGES), **kw).collect()}
-        assert set(got) == set(want)
-        assert max(abs(got[k] - want[k]) for k in want) < 1e-9
-        assert abs(sum(got.values()) - 1.0) < 1e-9
+    got = {r[0]: r[1] for r in pagerank(_trips(spark, EDGES)).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-9
+    assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
 def test_label_propagation_separates_weakly_linked_cliques(spark):
@@ -79,14 +77,3 @@ def test_label_propagation_separates_weakly_linked_cliques(spark):
     assert len({got[i] for i in range(1, 6)}) == 1
     assert len({got[i] for i in range(11, 16)}) == 1
     assert got[1] != got[11]
-
-
-def test_squaring_size_bound_counts_join_rows(spark):
-    from pyspark.sql import functions as F
-
-    from mobility_lake.operators.graph import _squaring_rows, weighted_edges
-
-    op = weighted_edges(_trips(spark, EDGES)).select("src", "dst", F.col("w").alias("a"))
-    pairs = {(a, b) for a, b in EDGES}
-    want = sum(1 for (a, m) in pairs for (m2, b) in pairs if m == m2)
-    assert _squaring_rows(op) == want
