@@ -10,13 +10,12 @@ a lost executor's work be recovered from the last checkpoint.
 
 from __future__ import annotations
 
-import uuid
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobility_lake.session import checkpoint_root, ensure_checkpoint_dir
+from mobility_lake.session import ensure_checkpoint_dir
 
 CHECKPOINT_EVERY = 5
 
@@ -66,58 +65,111 @@ def connected_components(trips: DataFrame) -> DataFrame:
     return labels.select(F.col("id").alias("station_id"), F.col("label").alias("component_id"))
 
 
-def _written(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read back: unlike a checkpoint's, the planner's size
-    estimate then starts anew, where it would grow with every round of joins."""
-    path = f"{checkpoint_root(df.sparkSession)}/ranks-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+# Largest squaring ``pagerank`` will run, counted in joined path rows (the sum over
+# middle nodes of in-degree times out-degree); beyond it the rest of the series is
+# summed by plain iteration with the last power computed.
+MAX_SQUARING_ROWS = 50_000_000
 
 
-def _step(op: DataFrame, start: DataFrame, ranks: DataFrame) -> DataFrame:
-    """start + A ranks, where ``op`` holds A as (src, dst, a); every node is in ``start``."""
-    moved = op.join(ranks.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), (F.col("a") * F.col("x")).alias("x"))
-    return start.unionByName(moved).groupBy("id").agg(F.sum("x").alias("x"))
+def _apply(op: DataFrame, vec: DataFrame) -> DataFrame:
+    """(op vec)[v] = sum_u op[v, u] vec[u]; ``op`` rows are (src=u, dst=v, a)."""
+    return op.join(vec.withColumnRenamed("id", "src"), "src") \
+        .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("a") * F.col("x")).alias("x"))
 
 
-def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+def _add(base: DataFrame, *vecs: DataFrame) -> DataFrame:
+    """Entry-wise sum of vectors; ``base`` holds every node, the others may be sparse."""
+    out = base
+    for v in vecs:
+        out = out.unionByName(v)
+    return out.groupBy("id").agg(F.sum("x").alias("x"))
+
+
+def _squaring_rows(op: DataFrame) -> int:
+    """Rows the join of ``_square`` would produce, from the operator's degrees alone."""
+    ins = op.groupBy(F.col("dst").alias("mid")).agg(F.count(F.lit(1)).alias("i"))
+    outs = op.groupBy(F.col("src").alias("mid")).agg(F.count(F.lit(1)).alias("o"))
+    return ins.join(outs, "mid").select(F.coalesce(F.sum(F.col("i") * F.col("o")), F.lit(0))).first()[0]
+
+
+def _square(op: DataFrame) -> DataFrame:
+    """op @ op: paths w -> u -> v, weights multiplied and summed per (w, v)."""
+    first = op.select(F.col("src"), F.col("dst").alias("mid"), F.col("a").alias("a1"))
+    second = op.select(F.col("src").alias("mid"), F.col("dst"), F.col("a").alias("a2"))
+    return first.join(second, "mid").groupBy("src", "dst").agg(F.sum(F.col("a1") * F.col("a2")).alias("a"))
+
+
+def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+             max_squaring_rows: int = MAX_SQUARING_ROWS, max_squarings: int | None = None) -> DataFrame:
     """Weighted PageRank; rank mass of nodes without out-edges is spread over all nodes.
 
     The defining equation rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v) / out(u) + D / N),
-    with D the rank held by nodes without out-edges, has the solution rank = y / sum(y), where
-    y = b + A y, A[v, u] = d w(u,v) / out(u) and b = (1-d)/N: spreading the dangling mass
-    uniformly, like the teleport, only rescales the vector.
-
-    The equation is iterated over the edges. From two successive changes and their ratio r, the
-    rest of the series is estimated as change * r / (1-r) and added, which takes away the slowest
-    part of the error. Should that not shrink the residual, the plain steps go on alone; each
-    shrinks the error by d, so the loop ends. It stops on the measured residual |b + A y - y|.
+    with D the rank held by nodes without out-edges, has the solution rank = y / sum(y),
+    where y = sum_i A^i b, A[v, u] = d w(u,v) / out(u) and b = (1-d)/N: spreading the
+    dangling mass uniformly, like the teleport, only rescales the vector. The L1 error of
+    the partial sum S_K = sum_{i<K} A^i b is at most d^K.
+
+    The series is summed by doubling: S_2K = S_K + A^K S_K and A^2K = (A^K)^2, so m
+    rounds sum 2^m terms. A squaring runs only while its join stays under
+    ``max_squaring_rows`` (operators densify on large graphs) and at most
+    ``max_squarings`` times; after that the remaining terms are summed by iterating
+    z <- S_K + A^K z, which still gains d^K per step.
+    Intermediate results are checkpointed to the shared folder.
     """
     spark = trips.sparkSession
     ensure_checkpoint_dir(spark)
-    nodes = _written(graph_nodes(trips))
+    nodes = graph_nodes(trips).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id").alias("station_id"), F.lit(0.0).alias("rank"))
     edges = weighted_edges(trips)
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    op = _written(edges.join(out, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("a")))
-    start = nodes.select("id", F.lit((1.0 - damping) / n).alias("x"))
-    ranks, before, extrapolate = start, float("inf"), True
-    while True:
-        one = _written(_step(op, start, ranks))
-        two = _step(op, start, one)
-        steps = _written(ranks.withColumnRenamed("x", "x0").join(one.withColumnRenamed("x", "x1"), "id")
-                         .join(two.withColumnRenamed("x", "x2"), "id"))
-        residual, change, total = steps.agg(
-            F.sum(F.abs(F.col("x1") - F.col("x0"))), F.sum(F.abs(F.col("x2") - F.col("x1"))), F.sum("x2")).first()
-        if change <= tol * (1.0 - damping) * total:
+    op = edges.join(out, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("a")) \
+        .checkpoint(eager=True)
+    s = nodes.select("id", F.lit((1.0 - damping) / n).alias("x")).checkpoint(eager=True)
+    entries = op.count()
+    squarings = 0
+    power = damping  # d^K for the current op = A^K; also the error bound of s = S_K
+    while power > tol:
+        squared = None
+        if power * power > tol:
+            if max_squarings is not None and squarings >= max_squarings:
+                break
+            squarings += 1
+            # entries * n bounds the squaring join; measure it only when that bound is too loose.
+            if entries * n > max_squaring_rows and _squaring_rows(op) > max_squaring_rows:
+                break
+            squared = _square(op).checkpoint(eager=True)
+            entries = squared.count()
+        s = _add(s, _apply(op, s)).checkpoint(eager=True)
+        power = power * power
+        if squared is None:
             break
-        extrapolate = extrapolate and residual < before
-        before = residual
-        ratio = min(change / residual, damping) if extrapolate else 0.0
-        ranks = steps.select("id", (F.col("x2") + (F.col("x2") - F.col("x1")) * (ratio / (1.0 - ratio))).alias("x"))
-    return steps.select(F.col("id").alias("station_id"), (F.col("x2") / total).alias("rank"))
+        op = squared
+    if power > tol:
+        # Sum the remaining terms with the last power: z = S_K + A^K z, error power^j.
+        # Steps are cached and checkpointed every CHECKPOINT_EVERY steps.
+        op = op.cache()
+        z, err, step, held = s, power, 0, []
+        while err > tol:
+            step += 1
+            z = _add(s, _apply(op, z))
+            if step % CHECKPOINT_EVERY == 0:
+                z = z.checkpoint(eager=True)
+                for h in held:
+                    h.unpersist()
+                held = []
+            else:
+                z = z.cache()
+                z.count()
+                held.append(z)
+            err *= power
+        s = z.checkpoint(eager=True)
+        for h in held:
+            h.unpersist()
+        op.unpersist()
+    total = s.select(F.sum("x")).scalar()
+    return s.select(F.col("id").alias("station_id"), (F.col("x") / total).alias("rank"))
 
 
 def label_propagation(trips: DataFrame) -> DataFrame:
