@@ -13,6 +13,10 @@ affects only the cost: any order gives the same links.
 Groups of copies stay cheap without dropping anything. Documents with equal shingle sets are one
 node. Long posting lists first link neighbours in a few shuffled orders; later only pairs that
 are not connected yet are compared, because a link inside a group can't change it.
+
+Before any texts travel, pairs are held against odd sketches: bit i of a set's sketch says whether
+an odd number of its shingles fall in class i. Two sketches never differ in more bits than the sets
+differ in shingles, so pairs that differ too much are turned down without losing a link.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ MAX_MATCHES = 16
 VERIFY_COST = 50
 ORDERS = 4
 LINK_ROUNDS = 2
+SKETCH_LONGS = 8
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +114,17 @@ def _nodes(owner: np.ndarray, hashes: np.ndarray, n_docs: int) -> tuple[np.ndarr
     return sizes, np.where(sizes > 0, digest, np.uint64(0)).view(np.int64)
 
 
+def _sketches(owner: np.ndarray, hashes: np.ndarray, n_docs: int) -> pa.Array:
+    """The odd sketch of each document's shingle set, as ``SKETCH_LONGS`` longs."""
+    bits = 64 * SKETCH_LONGS
+    place = owner * bits + (hashes % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(place, minlength=n_docs * bits) & 1).astype(np.uint8)
+    longs = pa.array(np.packbits(odd).view(np.int64))
+    return pa.ListArray.from_arrays(pa.array(np.arange(n_docs + 1) * SKETCH_LONGS, pa.int32()), longs)
+
+
 def _describe(docs: DataFrame, length: int, similarity: tuple[int, int], counts) -> DataFrame:
-    """Per document: its node, set size and required matches."""
+    """Per document: its node, set size, required matches and sketch."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,9 +133,12 @@ def _describe(docs: DataFrame, length: int, similarity: tuple[int, int], counts)
                 sizes, node = _nodes(owner, hashes, to - row)
                 need, _, _ = _prefixes(owner, hashes, sizes, counts.value, *similarity)
                 ids = [batch.column(i).slice(row, to - row) for i in range(2)]
-                yield pa.RecordBatch.from_arrays([*ids, pa.array(node), pa.array(sizes), pa.array(need)], ["doc_id", "text_key", "node", "size", "need"])
+                sketch = _sketches(owner, hashes, to - row)
+                yield pa.RecordBatch.from_arrays(
+                    [*ids, pa.array(node), pa.array(sizes), pa.array(need), sketch], ["doc_id", "text_key", "node", "size", "need", "sketch"]
+                )
 
-    kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint, node bigint, size bigint, need bigint"
+    kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint, node bigint, size bigint, need bigint, sketch array<bigint>"
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(describe, kind)
 
 
@@ -233,10 +250,10 @@ def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int
     members = stored(_describe(docs, shingle, similarity, counts), "members")
     nodes = members.where("size > 0").groupBy("node").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("doc"),
-        F.first("size").alias("size"), F.first("need").alias("need"),
+        F.first("size").alias("size"), F.first("need").alias("need"), F.first("sketch").alias("sketch"),
     )
     postings = _postings(docs, shingle, similarity, counts)
-    postings = stored(postings.join(nodes.select("node", "size", "need"), "node"), "postings")
+    postings = stored(postings.join(nodes.select("node", "size", "need", "sketch"), "node"), "postings")
 
     wanted = postings.select("node").distinct().join(nodes, "node").select("node", F.col("doc.doc_id").alias("id"), "doc.text_key")
     keyed = docs.withColumn("key", F.xxhash64("text"))
@@ -249,17 +266,18 @@ def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int
         spot = F.xxhash64("node", F.pmod("token", F.lit(ORDERS)), F.lit(turn))
         line = "partition by token order by spot, node"
         near = rows.withColumn("spot", spot).selectExpr(
-            "node", "label", "size", f"lag(node) over ({line}) as other", f"lag(label) over ({line}) as other_label", f"lag(size) over ({line}) as other_size"
+            "node as a", "label as label_a", "size as size_a", "sketch as sketch_a",
+            *(f"lag({column}) over ({line}) as {column}_b" for column in ("node", "label", "size", "sketch")),
         )
-        pairs = near.where("label <> other_label").where(_sizes_fit("size", "other_size", similarity))
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        pairs = near.where("label_a <> label_b").where(_may_link(similarity))
+        pairs = pairs.select(F.least("a", "node_b").alias("a"), F.greatest("a", "node_b").alias("b")).distinct()
         found = _similar(pairs, texts, shingle, similarity)
         links = stored(found if labels is None else found.union(_as_links(labels)), "similar")
 
     rows, labels = _labelled(postings, links)
-    one = rows.selectExpr("token", "node as a", "label as label_a", "size as size_a", "need as need_a")
-    two = rows.selectExpr("token", "node as b", "label as label_b", "size as size_b", "need as need_b")
-    pairs = one.join(two, "token").where("a < b and label_a <> label_b").where(_sizes_fit("size_a", "size_b", similarity))
+    one = rows.selectExpr("token", "node as a", "label as label_a", "size as size_a", "need as need_a", "sketch as sketch_a")
+    two = rows.selectExpr("token", "node as b", "label as label_b", "size as size_b", "need as need_b", "sketch as sketch_b")
+    pairs = one.join(two, "token").where("a < b and label_a <> label_b").where(_may_link(similarity))
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(F.least("need_a", "need_b")).alias("need"))
     links = _similar(pairs.where("shared >= need").select("a", "b"), texts, shingle, similarity).union(_as_links(labels))
 
@@ -285,8 +303,12 @@ def _same_row():
     return Window.partitionBy("doc_id", "text_key").orderBy("node")
 
 
-def _sizes_fit(x: str, y: str, similarity: tuple[int, int]) -> str:
-    return f"{similarity[1]} * least({x}, {y}) >= {similarity[0]} * greatest({x}, {y})"
+def _may_link(similarity: tuple[int, int]) -> str:
+    """Whether sizes and sketches of sets a and b leave room for the wanted similarity."""
+    numerator, denominator = similarity
+    differ = " + ".join(f"bit_count(sketch_a[{i}] ^ sketch_b[{i}])" for i in range(SKETCH_LONGS))
+    sizes = f"{denominator} * least(size_a, size_b) >= {numerator} * greatest(size_a, size_b)"
+    return f"{sizes} and {denominator + numerator} * ({differ}) <= {denominator - numerator} * (size_a + size_b)"
 
 
 def _as_links(labels: DataFrame) -> DataFrame:
