@@ -252,8 +252,8 @@ def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("doc"),
         F.first("size").alias("size"), F.first("need").alias("need"), F.first("sketch").alias("sketch"),
     )
-    postings = _postings(docs, shingle, similarity, counts)
-    postings = stored(postings.join(nodes.select("node", "size", "need", "sketch"), "node"), "postings")
+    nodes = stored(nodes, "nodes")
+    postings = stored(_postings(docs, shingle, similarity, counts), "postings")
 
     wanted = postings.select("node").distinct().join(nodes, "node").select("node", F.col("doc.doc_id").alias("id"), "doc.text_key")
     keyed = docs.withColumn("key", F.xxhash64("text"))
@@ -266,17 +266,16 @@ def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int
         spot = F.xxhash64("node", F.pmod("token", F.lit(ORDERS)), F.lit(turn))
         line = "partition by token order by spot, node"
         near = rows.withColumn("spot", spot).selectExpr(
-            "node as a", "label as label_a", "size as size_a", "sketch as sketch_a",
-            *(f"lag({column}) over ({line}) as {column}_b" for column in ("node", "label", "size", "sketch")),
+            "node", "label", f"lag(node) over ({line}) as other", f"lag(label) over ({line}) as other_label"
         )
-        pairs = near.where("label_a <> label_b").where(_may_link(similarity))
-        pairs = pairs.select(F.least("a", "node_b").alias("a"), F.greatest("a", "node_b").alias("b")).distinct()
+        pairs = near.where("label <> other_label").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        pairs = pairs.join(_facts(nodes, "a"), "a").join(_facts(nodes, "b"), "b").where(_may_link(similarity)).select("a", "b")
         found = _similar(pairs, texts, shingle, similarity)
         links = stored(found if labels is None else found.union(_as_links(labels)), "similar")
 
     rows, labels = _labelled(postings, links)
-    one = rows.selectExpr("token", "node as a", "label as label_a", "size as size_a", "need as need_a", "sketch as sketch_a")
-    two = rows.selectExpr("token", "node as b", "label as label_b", "size as size_b", "need as need_b", "sketch as sketch_b")
+    one = rows.select("token", F.col("node").alias("a"), F.col("label").alias("label_a")).join(_facts(nodes, "a"), "a")
+    two = rows.select("token", F.col("node").alias("b"), F.col("label").alias("label_b")).join(_facts(nodes, "b"), "b")
     pairs = one.join(two, "token").where("a < b and label_a <> label_b").where(_may_link(similarity))
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(F.least("need_a", "need_b")).alias("need"))
     links = _similar(pairs.where("shared >= need").select("a", "b"), texts, shingle, similarity).union(_as_links(labels))
@@ -303,6 +302,11 @@ def _same_row():
     return Window.partitionBy("doc_id", "text_key").orderBy("node")
 
 
+def _facts(nodes: DataFrame, end: str) -> DataFrame:
+    """What a pair's check needs to know of its end ``a`` or ``b``."""
+    return nodes.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("size", "need", "sketch")))
+
+
 def _may_link(similarity: tuple[int, int]) -> str:
     """Whether sizes and sketches of sets a and b leave room for the wanted similarity."""
     numerator, denominator = similarity
