@@ -58,15 +58,19 @@ def raw_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return landing.row_counts({n: read_raw(spark, raw_dir, n) for n in RAW_TABLES})
 
 
-def raw_zone_check(spark: SparkSession, raw_dir: str, expected: int = EXPECTED_FILE_COUNT,
-                   raise_on_failure: bool = True) -> DataFrame:
-    """Require the expected number of landed files; raise after reporting otherwise."""
+def raw_zone_check(spark: SparkSession, raw_dir: str, expected: int = EXPECTED_FILE_COUNT) -> DataFrame:
+    """Report whether the landing holds the expected number of files; also kept under ``reports``."""
     check = landing.file_count_check(read_raw(spark, raw_dir, "landed_files"), expected)
-    rows = check.collect()
-    report = spark.createDataFrame(rows, check.schema)
+    report = spark.createDataFrame(check.collect(), check.schema)
     report.write.mode("overwrite").parquet(session.work_dir(spark, raw_dir, "reports") + "/raw_zone_check")
-    row = rows[0]
-    if raise_on_failure and not row["passed"]:
+    return report
+
+
+def require_raw_zone(spark: SparkSession, raw_dir: str, expected: int = EXPECTED_FILE_COUNT) -> DataFrame:
+    """Gate between upload and load: the report of ``raw_zone_check``, or an error if it did not pass."""
+    report = raw_zone_check(spark, raw_dir, expected)
+    row = report.first()
+    if not row["passed"]:
         raise QualityCheckFailed(f"landing zone holds {row['actual']} files, expected {expected}")
     return report
 
