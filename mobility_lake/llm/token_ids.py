@@ -13,6 +13,7 @@ import json
 import re
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from mobility_lake.llm.words import find_words, text_hashes
@@ -49,16 +50,20 @@ class PieceIds:
         if total > len(self.ids):
             self.ids = np.concatenate([self.ids[: self.used], np.zeros(total, np.uint32)])
         self.ids[self.used : total] = ids
-        known = np.concatenate([self.known, hashes])
-        entry = np.concatenate([self.entry, len(self.first) - 1 + np.arange(len(hashes))])
-        order = np.argsort(known, kind="stable")
-        self.known, self.entry = known[order], entry[order]
+        at = np.searchsorted(self.known, hashes)
+        self.entry = np.insert(self.entry, at, len(self.first) - 1 + np.arange(len(hashes)))
+        self.known = np.insert(self.known, at, hashes)
         self.first = np.concatenate([self.first, self.used + np.cumsum(sizes)])
         self.used = total
 
     def _entries(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Where the ids of each piece are kept; works out those not met before."""
-        hashes, example, back = np.unique(text_hashes(data, start, end), return_index=True, return_inverse=True)
+        coded = pa.array(text_hashes(data, start, end)).dictionary_encode()
+        hashes, back = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        order = np.argsort(hashes)
+        hashes, place = hashes[order], np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        back = place[back]
         if len(self.known) + len(hashes) > MAX_PIECES:
             self._forget()
         at = np.searchsorted(self.known, hashes)
@@ -66,8 +71,9 @@ class PieceIds:
         inside = at < len(self.known)
         new[inside] = self.known[at[inside]] != hashes[inside]
         if new.any():
-            raw = data.tobytes()
-            self._learn(hashes[new], [raw[start[i] : end[i]] for i in example[new]])
+            raw, example = data.tobytes(), np.empty(len(hashes), np.int64)
+            example[back] = np.arange(len(back))
+            self._learn(hashes[new], [raw[i:j] for i, j in zip(start[example[new]].tolist(), end[example[new]].tolist())])
         return self.entry[np.searchsorted(self.known, hashes)][back]
 
     def _gather(self, entry: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -125,11 +131,15 @@ class TextEncoder(PieceIds):
 
         words = find_words(data, bounds)
         owner = np.repeat(np.arange(n_docs), words.counts)
-        cuts = np.unique(np.concatenate([np.maximum(words.start - 1, bounds[owner]), words.end, bounds]))
+        is_cut = np.zeros(len(data) + 1, bool)
+        for places in (np.maximum(words.start - 1, bounds[owner]), words.end, bounds):
+            is_cut[places] = True
+        cuts = np.flatnonzero(is_cut)
         start, end = cuts[:-1], cuts[1:]
-        doc = np.searchsorted(bounds, start, "right") - 1
-        split = np.isin(doc, whole, invert=True)
-        start, end, doc = start[split], end[split], doc[split]
+        doc = np.repeat(np.arange(n_docs), np.diff(np.searchsorted(cuts, bounds)))
+        if len(whole):
+            split = ~np.isin(np.arange(n_docs), whole)[doc]
+            start, end, doc = start[split], end[split], doc[split]
         entry = self._entries(data, start, end)
         size = self.first[entry + 1] - self.first[entry]
         counts = np.bincount(doc, size, n_docs).astype(np.int64)
