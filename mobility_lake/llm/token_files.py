@@ -21,7 +21,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from mobility_lake.llm.tables import stored
+from mobility_lake.llm.tables import partitions, stored
 from mobility_lake.llm.token_ids import encoder
 from mobility_lake.llm.words import slices
 
@@ -148,7 +148,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    spread = files.select("path", "start").repartition("path")
+    spread = files.select("path", "start").repartition(partitions(files), "path")  # a given number isn't merged into one task
     return spread.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
