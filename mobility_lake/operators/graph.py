@@ -65,111 +65,51 @@ def connected_components(trips: DataFrame) -> DataFrame:
     return labels.select(F.col("id").alias("station_id"), F.col("label").alias("component_id"))
 
 
-# Largest squaring ``pagerank`` will run, counted in joined path rows (the sum over
-# middle nodes of in-degree times out-degree); beyond it the rest of the series is
-# summed by plain iteration with the last power computed.
-MAX_SQUARING_ROWS = 50_000_000
+# Steps that one PageRank job chains before it writes the ranks and looks at the last change.
+PAGERANK_STEPS = 8
+# Jobs after which PageRank extrapolates. Later ones are plain steps, which always converge.
+PAGERANK_EXTRAPOLATED = 6
 
 
-def _apply(op: DataFrame, vec: DataFrame) -> DataFrame:
-    """(op vec)[v] = sum_u op[v, u] vec[u]; ``op`` rows are (src=u, dst=v, a)."""
-    return op.join(vec.withColumnRenamed("id", "src"), "src") \
-        .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("a") * F.col("x")).alias("x"))
-
-
-def _add(base: DataFrame, *vecs: DataFrame) -> DataFrame:
-    """Entry-wise sum of vectors; ``base`` holds every node, the others may be sparse."""
-    out = base
-    for v in vecs:
-        out = out.unionByName(v)
-    return out.groupBy("id").agg(F.sum("x").alias("x"))
-
-
-def _squaring_rows(op: DataFrame) -> int:
-    """Rows the join of ``_square`` would produce, from the operator's degrees alone."""
-    ins = op.groupBy(F.col("dst").alias("mid")).agg(F.count(F.lit(1)).alias("i"))
-    outs = op.groupBy(F.col("src").alias("mid")).agg(F.count(F.lit(1)).alias("o"))
-    return ins.join(outs, "mid").select(F.coalesce(F.sum(F.col("i") * F.col("o")), F.lit(0))).first()[0]
-
-
-def _square(op: DataFrame) -> DataFrame:
-    """op @ op: paths w -> u -> v, weights multiplied and summed per (w, v)."""
-    first = op.select(F.col("src"), F.col("dst").alias("mid"), F.col("a").alias("a1"))
-    second = op.select(F.col("src").alias("mid"), F.col("dst"), F.col("a").alias("a2"))
-    return first.join(second, "mid").groupBy("src", "dst").agg(F.sum(F.col("a1") * F.col("a2")).alias("a"))
-
-
-def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_squaring_rows: int = MAX_SQUARING_ROWS, max_squarings: int | None = None) -> DataFrame:
+def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Weighted PageRank; rank mass of nodes without out-edges is spread over all nodes.
 
-    The defining equation rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v) / out(u) + D / N),
-    with D the rank held by nodes without out-edges, has the solution rank = y / sum(y),
-    where y = sum_i A^i b, A[v, u] = d w(u,v) / out(u) and b = (1-d)/N: spreading the
-    dangling mass uniformly, like the teleport, only rescales the vector. The L1 error of
-    the partial sum S_K = sum_{i<K} A^i b is at most d^K.
-
-    The series is summed by doubling: S_2K = S_K + A^K S_K and A^2K = (A^K)^2, so m
-    rounds sum 2^m terms. A squaring runs only while its join stays under
-    ``max_squaring_rows`` (operators densify on large graphs) and at most
-    ``max_squarings`` times; after that the remaining terms are summed by iterating
-    z <- S_K + A^K z, which still gains d^K per step.
-    Intermediate results are checkpointed to the shared folder.
+    Iterates y = b + A y over the edges, where A[v, u] = damping * w(u, v) / out(u) and
+    b = (1 - damping) / N. Spreading the mass of nodes without out-edges uniformly only
+    rescales the solution, so rank = y / sum(y). After a step that changed y by c, the
+    distance left is at most c * damping / (1 - damping); the iteration ends when that is
+    under ``tol`` of the total. The ranks are checkpointed to the shared folder after each job.
+
+    Stations with mostly round trips settle slowly, by changes that shrink by a steady ratio r.
+    So after the first jobs the rest of that series, r / (1 - r) times the last change, is added
+    at once. Any start leads to the same solution, so this can't alter the result.
     """
-    spark = trips.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(trips.sparkSession)
     nodes = graph_nodes(trips).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id").alias("station_id"), F.lit(0.0).alias("rank"))
     edges = weighted_edges(trips)
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    op = edges.join(out, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("a")) \
-        .checkpoint(eager=True)
-    s = nodes.select("id", F.lit((1.0 - damping) / n).alias("x")).checkpoint(eager=True)
-    entries = op.count()
-    squarings = 0
-    power = damping  # d^K for the current op = A^K; also the error bound of s = S_K
-    while power > tol:
-        squared = None
-        if power * power > tol:
-            if max_squarings is not None and squarings >= max_squarings:
-                break
-            squarings += 1
-            # entries * n bounds the squaring join; measure it only when that bound is too loose.
-            if entries * n > max_squaring_rows and _squaring_rows(op) > max_squaring_rows:
-                break
-            squared = _square(op).checkpoint(eager=True)
-            entries = squared.count()
-        s = _add(s, _apply(op, s)).checkpoint(eager=True)
-        power = power * power
-        if squared is None:
-            break
-        op = squared
-    if power > tol:
-        # Sum the remaining terms with the last power: z = S_K + A^K z, error power^j.
-        # Steps are cached and checkpointed every CHECKPOINT_EVERY steps.
-        op = op.cache()
-        z, err, step, held = s, power, 0, []
-        while err > tol:
-            step += 1
-            z = _add(s, _apply(op, z))
-            if step % CHECKPOINT_EVERY == 0:
-                z = z.checkpoint(eager=True)
-                for h in held:
-                    h.unpersist()
-                held = []
-            else:
-                z = z.cache()
-                z.count()
-                held.append(z)
-            err *= power
-        s = z.checkpoint(eager=True)
-        for h in held:
-            h.unpersist()
-        op.unpersist()
-    total = s.select(F.sum("x")).scalar()
-    return s.select(F.col("id").alias("station_id"), (F.col("x") / total).alias("rank"))
+    flows = edges.join(out, "src").select("src", "dst", (damping * F.col("w") / F.col("out")).alias("a"), F.lit(0.0).alias("own"))
+    # A row from each node to itself keeps nodes without in-edges and hands on the last rank.
+    own = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("a"), F.lit(1.0).alias("own"))
+    flows = flows.unionByName(own).checkpoint(eager=True)
+
+    ranks = nodes.select(F.col("id").alias("src"), F.lit(1.0 / n).alias("x"), F.lit(0.0).alias("last"))
+    for job in count(1):
+        for _ in range(PAGERANK_STEPS):
+            ranks = flows.join(ranks.select("src", "x", "last"), "src").groupBy(F.col("dst").alias("src")).agg(
+                (F.sum(F.col("a") * F.col("x")) + (1.0 - damping) / n).alias("x"), F.sum(F.col("own") * F.col("x")).alias("last"),
+                F.sum(F.col("own") * F.col("last")).alias("earlier"))
+        ranks = ranks.checkpoint(eager=True)
+        now, before = F.col("x") - F.col("last"), F.col("last") - F.col("earlier")
+        total, change, common, square = ranks.agg(F.sum("x"), F.sum(F.abs(now)), F.sum(now * before), F.sum(before * before)).first()
+        if change * damping <= tol * (1.0 - damping) * total:
+            return ranks.select(F.col("src").alias("station_id"), (F.col("x") / total).alias("rank"))
+        if job <= PAGERANK_EXTRAPOLATED and square > 0:
+            ratio = max(-damping, min(damping, common / square))
+            ranks = ranks.withColumn("x", F.col("x") + now * (ratio / (1.0 - ratio)))
 
 
 def label_propagation(trips: DataFrame) -> DataFrame:
