@@ -49,6 +49,13 @@ def _ends_with(data: np.ndarray, start: np.ndarray, end: np.ndarray, marks: str)
     return size > 0, size
 
 
+def _stands_alone(data: bytes, start: int, end: int) -> bool:
+    """Whether no letter or digit, of any script, touches ``data[start:end]``."""
+    before = data[max(start - 4, 0) : start].decode(errors="ignore")[-1:]
+    after = data[end : end + 4].decode(errors="ignore")[:1]
+    return not (before.isalnum() or after.isalnum())
+
+
 def _per(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between consecutive cuts."""
     sums = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
@@ -84,7 +91,7 @@ def _judge(data: np.ndarray, bounds: np.ndarray, max_lost: int) -> tuple[dict[st
     failed |= (n_separators >= 2) & (5 * n_separators >= in_line)
     failed |= 2 * _per(again, cuts) > in_line
     lower = data.tobytes().lower()
-    stock = np.array([m.start() for m in _phrases.finditer(lower)], np.int64)
+    stock = np.array([m.start() for m in _phrases.finditer(lower) if _stands_alone(lower, *m.span())], np.int64)
     if len(stock):
         at = np.unique(np.searchsorted(line_start, stock, "right") - 1)
         failed[at] |= in_line[at] <= STOCK_PHRASE_WORDS

@@ -42,3 +42,11 @@ def test_bad_lines_go_and_then_bad_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.text for r in keep_good_documents(docs).collect()} == {1: prose, 2: prose, 3: prose}
     assert keep_good_documents(docs.limit(0)).collect() == []
+
+
+def test_stock_phrases_are_whole_words(spark):
+    prose = "\n".join(" ".join(f"w{i}x{j}" for j in range(12)) + " and so it ended." for i in range(6))
+    clean = "They saw a new design in town.\nThe dialog in the play was good.\nWe spread more butter.\nIt was \u00e9log in June."
+    stock = "Please sign in.\nNow \u201clog in\u201d here.\nRead more."
+    docs = spark.createDataFrame([(1, f"{prose}\n{clean}\n{stock}")], "doc_id long, text string")
+    assert [r.text for r in keep_good_documents(docs).collect()] == [f"{prose}\n{clean}"]
