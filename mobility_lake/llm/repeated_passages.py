@@ -119,7 +119,7 @@ def _repeated_windows(docs: DataFrame, window: int, short: int, buckets: int) ->
     """(row_key, starts): windows that repeat at full length, among those with repeated anchors.
 
     ``docs`` carries each document's repeated anchors. Windows that share an anchor are
-    consecutive, so they travel as one entry with a 32-bit hash each.
+    consecutive, so they travel as one entry with a hash each.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +145,7 @@ def _repeated_windows(docs: DataFrame, window: int, short: int, buckets: int) ->
                 size = np.diff(np.append(head, len(start)))
                 doc = np.searchsorted(words.first, start[head], "right") - 1
                 gram = span_hashes(words.hashes, anchor[head], anchor[head] + short)
-                hashes = span_hashes(words.hashes, start, start + window).astype(np.uint32)
+                hashes = span_hashes(words.hashes, start, start + window)
                 order, found, cuts = _bucketed(gram, buckets)
                 ends = np.concatenate([[0], np.cumsum(size[order])])
                 spread = np.repeat(head[order] - ends[:-1], size[order]) + np.arange(len(start))
@@ -160,7 +160,7 @@ def _repeated_windows(docs: DataFrame, window: int, short: int, buckets: int) ->
     def match(table: pa.Table) -> pa.Table:
         size = _unpacked(table, "sizes", np.int32)
         first = np.concatenate([[0], np.cumsum(size)])
-        again = _repeats(np.repeat(_unpacked(table, "anchors", np.uint64), size) + _unpacked(table, "hashes", np.uint32))
+        again = _repeats(_unpacked(table, "hashes", np.uint64))
         start = np.repeat(_unpacked(table, "starts", np.int32) - first[:-1], size) + np.arange(first[-1])
         return _by_row(np.repeat(_unpacked(table, "rows", np.int64), size)[again], starts=start[again].astype(np.int32))
 

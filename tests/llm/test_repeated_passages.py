@@ -7,7 +7,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from mobility_lake.llm.repeated_passages import remove_repeated_passages
+from mobility_lake.llm.words import find_words
 
 
 def plain(texts, window):
@@ -45,3 +48,16 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(None, text), (None, text), (3, "a b")], "doc_id long, text string")
     assert sorted((r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect()) == [(2, 0), (40, 40), (40, 40)]
     assert remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_windows_that_agree_in_half_their_hash_stay(spark):
+    names = [f"w{i}" for i in range(300_000)]
+    data = np.frombuffer(" ".join(names).encode(), np.uint8)
+    least = names[int(np.argmin(find_words(data, np.array([0, len(data)])).runs(1)[1]))]
+    texts = [f"before {least} after {name}" for name in names if name != least]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    hashes = find_words(data, np.cumsum([0, *map(len, texts)])).runs(4)[1].astype(np.uint32)
+    order = np.argsort(hashes, kind="stable")
+    at = int(np.flatnonzero(np.diff(hashes[order]) == 0)[0])
+    docs = spark.createDataFrame([(i, texts[order[at + i]]) for i in range(2)], "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeated_passages(docs, 4).collect()] == [0, 0]
