@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mobility_lake.llm import fuzzy_lines, language_id, line_rules, ngram_join, piece_matching, repeated_passages
-from mobility_lake.llm import source_mix, token_counts, token_files, vector_tree
+from mobility_lake.llm import source_mix, target_resampling, token_alignment, token_counts, token_files, vector_graph, vector_tree
 from mobility_lake.llm.tables import scratch_path
 
 
@@ -85,3 +85,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language_id.learn_languages(docs.where(part != 1))
     found = language_id.identify_languages(docs, network)
     return found.select("doc_id", (part == 1).alias("held_out"), "lang_pred", "score")
+
+
+def target_resampling_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the quarter of the documents that reads most like the benchmark texts."""
+    return target_resampling.resample_to_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates, by a cosine of 0.95, and the group it belongs to."""
+    return vector_graph.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model line up in each document."""
+    return token_alignment.align_tokenizers(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
