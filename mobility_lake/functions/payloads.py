@@ -54,12 +54,15 @@ def parse(body: Column | str, schema: T.StructType) -> Column:
     """``from_json`` of a payload body with ``schema``; unreadable parts become null.
 
     Only valid JSON counts. The parser stops where the first value ends, so the body is read as a
-    member of an object whose last member shows that nothing else followed it.
+    member of an object whose last member shows that nothing else followed it. It is also read as
+    one of two items of a list, as a body could bring members of its own along, but not items too.
     """
     b = F.col(body) if isinstance(body, str) else body
     whole = T.StructType([T.StructField("payload", schema), T.StructField("nothing_after_payload", S)])
     parsed = F.from_json(F.concat(F.lit('{"payload":'), b, F.lit(',"nothing_after_payload":"yes"}')), whole, STRICT_JSON)
-    return F.when(parsed["nothing_after_payload"] == "yes", parsed["payload"])
+    items = F.from_json(F.concat(F.lit("["), b, F.lit(',"end"]')), T.ArrayType(S), STRICT_JSON)
+    alone = (parsed["nothing_after_payload"] == "yes") & (F.size(items) == 2) & (F.get(items, F.lit(1)) == "end")
+    return F.when(alone, parsed["payload"])
 
 
 def data_array_size(body: Column | str) -> Column:

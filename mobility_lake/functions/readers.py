@@ -88,13 +88,3 @@ def read_list(c: Column | str) -> Column:
     """``array<string>`` of a bracketed list text such as ``['KEY', 'CREDITCARD']``."""
     c = _col(c)
     return F.when(F.trim(c).startswith("["), F.from_json(c, "array<string>"))
-
-
-def json_double(c: Column | str) -> Column:
-    """Double of a JSON leaf extracted as text: a number or a quoted number, else null."""
-    return read_double(c)
-
-
-def json_int(c: Column | str) -> Column:
-    """Int of a JSON leaf extracted as text: a number or a quoted number, else null."""
-    return read_int(c)

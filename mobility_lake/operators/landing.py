@@ -33,11 +33,11 @@ def object_key(path: Column | str) -> Column:
 
 
 def file_manifest(landed_files: DataFrame) -> DataFrame:
-    """Every landed file as (key = folder/file, dataset = its folder, bytes)."""
+    """Every landed file as (key = folder/file, dataset = its folder if it has one, bytes)."""
     key = object_key("path")
     return landed_files.select(
         key.alias("key"),
-        F.substring_index(key, "/", 1).alias("dataset"),
+        F.when(F.contains("path", F.lit("/")), F.substring_index(key, "/", 1)).alias("dataset"),
         F.col("size_bytes").alias("bytes"),
     )
 

@@ -193,17 +193,3 @@ def train_demand_forecast(features: DataFrame, cutoff, max_iter: int = 12, seed:
     model = Pipeline(stages=[asm, gbt]).fit(train)
     scored = model.transform(test).withColumn("predicted", F.greatest(F.col("prediction"), F.lit(0.0)))
     return model, scored
-
-
-def forecast_report(spark, scored: DataFrame) -> DataFrame:
-    """Held-out MAE and RMSE of the forecast, with the seasonal-mean MAE beside them."""
-    err = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(F.col("predicted") - F.col("departures"))).alias("mae"),
-        F.sqrt(F.avg((F.col("predicted") - F.col("departures")) ** 2)).alias("rmse"),
-        F.avg(F.abs(F.col("station_how_mean") - F.col("departures"))).alias("baseline_mae"),
-    ).first()
-    return _metrics(spark, "station_demand_forecast", {
-        "n_test_hours": err["n"], "mae": err["mae"], "rmse": err["rmse"], "baseline_mae": err["baseline_mae"],
-    })
-

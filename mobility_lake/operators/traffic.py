@@ -219,11 +219,6 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(F.col(column).alias("value")).distinct()
 
 
-def traffic_by(df: DataFrame, dims: list[str | Column], name: str = "count") -> DataFrame:
-    """Trips counted by any station, time, region or weather attributes of ``df``."""
-    return count_by(df, dims, name)
-
-
 def row_count(df: DataFrame) -> DataFrame:
     """One row: the number of rows of ``df``."""
     return df.agg(F.count(F.lit(1)).alias("count"))

@@ -1,93 +1,65 @@
 """Incremental loading of newly landed trip files into the trips table.
 
-Each run finds the landed trip files not yet recorded as loaded, appends their trips to
-the table (partitioned by start station) tagged with a fresh load id, and only then
-records the files with that id in the load log. The log is the commit: readers see rows
-whose load id is in the log. A run that stops after writing rows but before logging them
-leaves rows nobody sees; the next run loads those files again under a new id. So every
-file's rows appear exactly once, however runs are split or interrupted. Runs over one
-table must not overlap in time (a scheduler runs them one after another).
+The table is kept in snapshots (see ``sources.snapshots``). A run takes the landed trip files that the
+newest snapshot doesn't name as loaded, writes their trips, and commits the new data files together
+with the names of the loaded ones. A run that stops earlier leaves the table as it was, and the next
+one loads those files again, so every file's rows appear exactly once. Runs over one table must not
+overlap in time (a scheduler runs them one after another).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobility_lake import session
 from mobility_lake.operators.dimensions import trips as typed_trips
-from mobility_lake.sources import lake
+from mobility_lake.sources import lake, snapshots
 from mobility_lake.sources.raw import read_raw
 
-LOG_FIELDS = (("path", "string"), ("load_id", "string"), ("loaded_at", "timestamp_ntz"))
-STORED_FIELDS = lake.TRIP_FIELDS + (("load_id", "string"),)
-
-
-def _paths(base: str) -> tuple[str, str]:
-    return base + "/trips", base + "/_load_log"
 
+def loaded_files(spark: SparkSession, table: str) -> DataFrame:
+    """(path, load) of every landed file whose rows the table holds."""
+    return snapshots.entries(spark, table).where("source is not null").select(F.col("source").alias("path"), "load")
 
-def load_log(spark: SparkSession, base: str) -> DataFrame:
-    """The load log: one row per loaded file with the load id that committed it."""
-    _, log = _paths(base)
-    if not lake.path_exists(spark, log):
-        return spark.createDataFrame([], lake.schema_of(LOG_FIELDS))
-    return spark.read.schema(lake.schema_of(LOG_FIELDS)).parquet(log)
 
+def pending_files(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+    """Landed trip files not yet loaded."""
+    files = read_raw(spark, raw_dir, "landed_files").where(F.col("dataset") == "trip_data").select("path").distinct()
+    return files.join(loaded_files(spark, table).select("path"), "path", "left_anti")
 
-def pending_files(spark: SparkSession, raw_dir: str, base: str) -> DataFrame:
-    """Landed trip files not yet recorded as loaded."""
-    files = read_raw(spark, raw_dir, "landed_files").where(F.col("dataset") == "trip_data").select("path")
-    return files.join(load_log(spark, base).select("path"), "path", "left_anti")
 
-
-def load_run(spark: SparkSession, raw_dir: str, base: str, max_files: int | None = None,
+def load_run(spark: SparkSession, raw_dir: str, table: str, max_files: int | None = None,
              fail_before_commit: bool = False) -> int:
     """Load up to ``max_files`` pending trip files; returns how many files were loaded.
 
-    ``fail_before_commit`` stops the run after its rows are written and before they are
-    logged, as a crash would; it exists to exercise recovery.
+    ``fail_before_commit`` stops the run after its rows are written and before they count, as a
+    crash would; it exists to exercise recovery.
     """
-    table, log = _paths(base)
-    todo = pending_files(spark, raw_dir, base).orderBy("path")
+    todo = pending_files(spark, raw_dir, table).orderBy("path")
     if max_files:
         todo = todo.limit(max_files)
-    todo = todo.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else todo.cache()
-    n = todo.count()
+    todo = todo.checkpoint(eager=True)
+    n, first, last = todo.agg(F.count(F.lit(1)), F.min("path"), F.max("path")).first()
     if n == 0:
         return 0
-    load_id = uuid.uuid4().hex
-    rows = read_raw(spark, raw_dir, "trip_rows").join(
-        todo.withColumnRenamed("path", "source_file"), "source_file", "left_semi")
-    new_trips = typed_trips(rows).withColumn("load_id", F.lit(load_id))
-    lake.write_table(new_trips.select(*[f for f, _ in STORED_FIELDS]), table,
-                     partition_by=("start_station_id",), mode="append")
+    # The range of names reaches the scan, so that it skips what earlier runs have loaded.
+    rows = read_raw(spark, raw_dir, "trip_rows").where(F.col("source_file").between(first, last))
+    rows = rows.join(todo.withColumnRenamed("path", "source_file"), "source_file", "left_semi")
+    folder = snapshots.new_load(table)
+    lake.write_table(typed_trips(rows), folder, lake.TRIPS, mode="errorifexists")
     if fail_before_commit:
         raise RuntimeError("load stopped before commit")
-    todo.select("path", F.lit(load_id).alias("load_id"),
-                F.localtimestamp().cast("timestamp_ntz").alias("loaded_at")) \
-        .write.mode("append").parquet(log)
+    added = snapshots.load_entries(spark, folder, lake.TRIPS).unionByName(snapshots.source_entries(todo, folder))
+    snapshots.commit(spark, table, snapshots.entries(spark, table).unionByName(added))
     return n
 
 
-def committed_trips(spark: SparkSession, base: str) -> DataFrame:
-    """The trips table as readers see it: rows of committed loads only."""
-    table, _ = _paths(base)
-    stored = spark.read.schema(lake.schema_of(STORED_FIELDS)).parquet(table)
-    committed = load_log(spark, base).select("load_id").distinct()
-    return stored.join(committed, "load_id", "left_semi").select(*lake.TRIPS.columns)
-
-
 def trips_incremental_load(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
                            max_files_per_run: int | None = None) -> DataFrame:
     """Run loads until no landed trip file is pending; return the trips table."""
-    base = out_dir or session.work_dir(spark, raw_dir, "incremental")
+    table = (out_dir or session.work_dir(spark, raw_dir, "incremental")) + "/trips_by_load"
     session.ensure_checkpoint_dir(spark)
-    while load_run(spark, raw_dir, base, max_files_per_run):
+    while load_run(spark, raw_dir, table, max_files_per_run):
         pass
-    table, _ = _paths(base)
-    if not lake.path_exists(spark, table):
-        return spark.createDataFrame([], lake.TRIPS.schema)
-    return committed_trips(spark, base)
+    return snapshots.read_snapshot(spark, table, lake.TRIPS)

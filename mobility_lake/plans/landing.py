@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from mobility_lake import session
 from mobility_lake.functions.readers import read_date, read_int
 from mobility_lake.operators import landing
 from mobility_lake.operators.quality import QualityCheckFailed, quarantine_trip_rows
+from mobility_lake.operators.traffic import tag_source
 from mobility_lake.plans.lake import build_regions, build_stations, build_trips
 from mobility_lake.plans.sql_common import (
     REGIONS_CTE,
@@ -19,7 +22,8 @@ from mobility_lake.plans.sql_common import (
     sql_ts,
     with_ctes,
 )
-from mobility_lake.sources.raw import RAW_TABLES, read_raw
+from mobility_lake.sources import files
+from mobility_lake.sources.raw import RAW_TABLES, raw_path, read_raw
 
 # Files a complete landing of the original dataset holds: the monthly trip files plus the
 # station, weather and region files. Pass ``expected`` for another landing.
@@ -36,6 +40,27 @@ def _dataset_tables(spark, raw_dir, datasets=None):
             if datasets is None or ds in datasets}
 
 
+def load_raw_tables(spark: SparkSession, landing_root: str, raw_dir: str) -> DataFrame:
+    """Load the CSV files of a landing folder into raw tables, each file by its own header.
+
+    The folder holds one sub-folder per dataset. Each becomes a table of text columns at
+    ``raw_dir``, next to the manifest of the files, so every other job can start from there. Returns
+    all rows as read back: ``dataset``, ``source_file`` and the texts in the order of the raw
+    table's columns.
+    """
+    session.ensure_checkpoint_dir(spark)
+    manifest = files.list_landed_files(spark, landing_root).checkpoint(eager=True)
+    manifest.write.mode("overwrite").parquet(raw_path(raw_dir, "landed_files"))
+    loaded = []
+    for dataset, table in landing.DATASET_TABLES.items():
+        columns = [c for c in RAW_TABLES[table] if c != "source_file"]
+        rows = files.read_landed_csv(spark, landing_root, manifest, dataset, columns)
+        rows.write.mode("overwrite").parquet(raw_path(raw_dir, table))
+        back = tag_source(read_raw(spark, raw_dir, table), "dataset", dataset)
+        loaded.append(back.select("dataset", "source_file", F.array(*columns).alias("fields")))
+    return reduce(DataFrame.union, loaded)
+
+
 def file_shapes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Data rows and columns of every landed file."""
     return landing.file_shapes(read_raw(spark, raw_dir, "landed_files"), _dataset_tables(spark, raw_dir))
@@ -135,7 +160,7 @@ def check_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 FILE_MANIFEST_SQL = """
 SELECT array_to_string(list_slice(string_split(path, '/'), -2, -1), '/') AS key,
-       string_split(array_to_string(list_slice(string_split(path, '/'), -2, -1), '/'), '/')[1] AS dataset,
+       CASE WHEN contains(path, '/') THEN string_split(path, '/')[-2] END AS dataset,
        size_bytes AS bytes
 FROM landed_files"""
 

@@ -6,11 +6,13 @@ and joins them; see ``operators.star`` for the join strategy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobility_lake import session
-from mobility_lake.operators import star
+from mobility_lake.operators import cube, star
 from mobility_lake.plans.lake import build_regions, build_stations, build_trips, build_weathers
 from mobility_lake.plans.sql_common import (
     REGIONS_CTE,
@@ -24,6 +26,12 @@ from mobility_lake.sources import files, lake
 
 WEATHER_START, WEATHER_END = "2019-01-01", "2020-03-31"
 
+TRAFFIC_SETS = (
+    ("start_region_name", "end_region_name", "start_year", "start_month"),
+    ("start_station_id", "start_dayofweek", "start_hour"),
+    ("start_region_name", "start_hour", "precipitation_class", "temperature_band"),
+)
+
 
 def trips_with_stations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every trip with its start and end station details."""
@@ -63,6 +71,12 @@ def daily_ridership_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     return star.daily_ridership_rollup(build_trips(spark, raw_dir), build_stations(spark, raw_dir))
 
 
+def traffic_by(spark: SparkSession, raw_dir: str, sets: Sequence[Sequence[str]] = TRAFFIC_SETS) -> DataFrame:
+    """Trips by any station, time, region and weather attributes, several sets of them in one run."""
+    return cube.traffic_by(build_trips(spark, raw_dir), build_stations(spark, raw_dir), build_regions(spark, raw_dir),
+                           build_weathers(spark, raw_dir), sets)
+
+
 def weather_station_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Bike stations and trips served by each weather station id."""
     return star.weather_station_coverage(build_trips(spark, raw_dir), build_stations(spark, raw_dir))
@@ -194,6 +208,29 @@ FROM (SELECT s.station_region_id AS region_id, CAST(t.start_time AS DATE) AS rid
       WHERE t.start_time IS NOT NULL)
 GROUP BY ROLLUP (region_id, ride_date)""")
 
+TRAFFIC_BY_SQL = with_ctes(TRIPS_CTE, STATIONS_CTE, REGIONS_CTE, WEATHER_CTE, body="""
+, facts AS (
+  SELECT rs.region_name AS a, re.region_name AS b, CAST(year(t.start_time) AS INTEGER) AS y,
+         CAST(month(t.start_time) AS INTEGER) AS m, t.start_station_id AS s,
+         CAST(dayofweek(t.start_time) + 1 AS INTEGER) AS d, CAST(hour(t.start_time) AS INTEGER) AS h,
+         CASE WHEN w.precipitation > 0 THEN 'rain' WHEN w.precipitation = 0 THEN 'dry' ELSE 'unknown' END AS p,
+         CAST(floor(w.temperature / 5) * 5 AS INTEGER) AS c
+  FROM trips t LEFT JOIN stations s ON s.station_id = t.start_station_id
+  LEFT JOIN stations e ON e.station_id = t.end_station_id
+  LEFT JOIN regions rs ON rs.region_id = s.station_region_id
+  LEFT JOIN regions re ON re.region_id = e.station_region_id
+  LEFT JOIN weathers w ON w.station = s.weather_station_id AND s.weather_station_id <> 'na'
+                       AND w.date = CAST(t.start_time AS DATE))
+SELECT 'start_region_name,end_region_name,start_year,start_month' AS attributes, a AS start_region_name,
+       b AS end_region_name, y AS start_year, m AS start_month, NULL AS start_station_id, NULL AS start_dayofweek,
+       NULL AS start_hour, NULL AS precipitation_class, NULL AS temperature_band, count(*) AS trips
+FROM facts GROUP BY a, b, y, m
+UNION ALL SELECT 'start_station_id,start_dayofweek,start_hour', NULL, NULL, NULL, NULL, s, d, h, NULL, NULL, count(*)
+FROM facts GROUP BY s, d, h
+UNION ALL SELECT 'start_region_name,start_hour,precipitation_class,temperature_band', a, NULL, NULL, NULL, NULL, NULL,
+       h, p, c, count(*)
+FROM facts GROUP BY a, h, p, c""")
+
 WEATHER_STATION_COVERAGE_SQL = with_ctes(TRIPS_CTE, STATIONS_CTE, body="""
 SELECT s.weather_station_id, count(*) AS stations, CAST(coalesce(sum(n), 0) AS BIGINT) AS trips
 FROM stations s LEFT JOIN (SELECT start_station_id, count(*) AS n FROM trips GROUP BY 1) c

@@ -8,13 +8,17 @@ one header to every file by position).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 # Keep blanks at the ends of values, and tell an empty text (quoted) from null (nothing).
 EXACT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_SPECIAL, _ESCAPED = re.compile(r"([*?{}\[\]\\])"), r"\\\1"  # characters of path patterns
 
 
 def to_csv_ready(df: DataFrame) -> DataFrame:
@@ -139,6 +143,12 @@ def read_csv_by_header(spark: SparkSession, paths: list[str] | str, multiline: b
     return out
 
 
+def _landed_path(uri: Column | str) -> Column:
+    """``folder/file`` of a file's URI, with escaped characters as they are in its name."""
+    plain = F.url_decode(F.replace(F.col(uri) if isinstance(uri, str) else uri, F.lit("+"), F.lit("%2B")))
+    return F.substring_index(plain, "/", -2)
+
+
 def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Manifest of a landing folder: (path, dataset, size_bytes, modified_at, header).
 
@@ -146,33 +156,33 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     are listed with a null header. Names starting with ``_`` or ``.`` are hidden by
     Spark's file listing.
     """
-    rel = F.substring_index("uri", "/", -2)
+    path = _landed_path("uri")
     return file_facts(spark, root.rstrip("/")).select(
-        rel.alias("path"), F.substring_index(rel, "/", 1).alias("dataset"), "size_bytes", "modified_at", "header")
+        path.alias("path"), F.substring_index(path, "/", 1).alias("dataset"), "size_bytes", "modified_at", "header")
 
 
 def read_landed_csv(spark: SparkSession, root: str, manifest: DataFrame, dataset: str,
-                    multiline: bool = False) -> DataFrame:
-    """Rows of one landed dataset with columns matched by name, plus ``source_file``.
+                    columns: list[str] | None = None) -> DataFrame:
+    """Rows of one landed dataset, every file read by its own header, plus ``source_file``.
 
-    Files are grouped by the header recorded in the manifest, so no file is opened to
-    find its columns; each group is one CSV scan with every value read as text, and the
-    groups are stacked by column name. Only the distinct headers and their file lists
-    (metadata) reach the driver. ``source_file`` is the manifest path of each row's file.
+    The result has ``columns``, or else every column that any header names; a file that lacks
+    one has nulls there. Values come back exactly as written: blanks at the ends, quotes,
+    commas and line breaks inside quotes, the word NULL. An empty field is null. Of columns
+    that a header names twice, the first counts.
+
+    Files are grouped by header, one scan each. Line breaks may be quoted, so a file can't be
+    split: each is read by one task, as a stream. ``source_file`` is the manifest path.
     """
-    base = root.rstrip("/")
     groups = (manifest.where((F.col("dataset") == dataset) & F.col("header").isNotNull())
-              .groupBy("header").agg(F.collect_list("path").alias("paths")).collect())
-    frames = []
-    for g in groups:
-        names = g["header"].split(",")
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = read_csv(spark, [f"{base}/{p}" for p in g["paths"]], schema, multiline)
-        rel = F.substring_index(F.col("_metadata.file_path"), "/", -2)
-        frames.append(df.withColumn("source_file", rel))
-    if not frames:
-        raise ValueError(f"no landed {dataset} files with a header under {root}")
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
+              .groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("header").collect())
+    headers = [next(csv.reader([g["header"].removeprefix("\ufeff")])) for g in groups]
+    columns = columns or list(dict.fromkeys(name for names in headers for name in names))
+    fields = [T.StructField(c, T.StringType()) for c in (*columns, "source_file")]
+    out = spark.createDataFrame([], T.StructType(fields))
+    for group, names in zip(groups, headers):
+        places = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+        paths = [f"{root.rstrip('/')}/{_SPECIAL.sub(_ESCAPED, p)}" for p in group["paths"]]  # names, not patterns
+        reader = spark.read.schema(places).options(**CSV_OPTIONS, **EXACT_OPTIONS, multiLine="true", lineSep="\n", emptyValue="", nullValue="")
+        text = lambda name: F.nullif(F.col(f"_{names.index(name)}"), F.lit("")) if name in names else F.lit(None).cast("string")
+        out = out.union(reader.csv(paths).select(*(text(c).alias(c) for c in columns), _landed_path(F.col("_metadata.file_path")).alias("source_file")))
     return out

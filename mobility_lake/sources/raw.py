@@ -91,16 +91,3 @@ def validate_raw(spark: SparkSession, raw_dir: str, names) -> None:
             problems.append(f"{name}: missing columns {missing}")
     if problems:
         raise ValueError("raw zone is not usable: " + "; ".join(problems))
-
-
-class RawZone:
-    """Convenience accessor: ``RawZone(spark, root).trip_rows`` and so on."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            return read_raw(self.spark, self.root, name)
-        raise AttributeError(name)

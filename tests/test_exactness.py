@@ -25,6 +25,7 @@ def test_only_valid_json_has_data(spark):
     bodies = {  # made up for the test
         '{"data": [1, 2]}': 2, ' {"data": []} \n': 0, "{'data': [1]}": None, '{"data": [NaN]}': None, '{"data": [1]} more': None,
         '{"data": [1]}{"data": [1]}': None, '{"data": [1]}]': None, '{"data": [1': None, "": None, "null": None, '{"data": 3}': None,
+        '{"data":[1]},"x":1': None, '{"data":[1]},{"data":[1]}': None, '{"data":["a,b]"]}': 1,
     }
     df = spark.createDataFrame([(b,) for b in bodies] + [(None,)], "body string")
     got = {r.body: r.n for r in df.select("body", payloads.data_array_size("body").alias("n")).collect()}

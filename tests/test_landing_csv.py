@@ -94,3 +94,29 @@ def test_file_shapes_from_a_listed_landing(spark, scratch):
     shapes = {r[0]: (r[1], r[2]) for r in landing.file_shapes(manifest, {"region_data": rows}).collect()}
     assert shapes == {"region_data/a.csv": (2, 2), "region_data/b.csv": (0, 2), "region_data/c.csv": (0, 0)}
     assert sorted(r["name"] for r in rows.collect()) == ["East, bank", "Harborview"]
+
+
+def test_every_text_of_a_landed_file_comes_back_exactly(spark, scratch):
+    from mobility_lake.plans.landing import load_raw_tables
+
+    root = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    # Made-up region and station files, with their columns in different orders and awkward names.
+    texts = [" lead", "trail ", "NULL", "null", 'a "b" c', '"', "two\nlines", "x\r\ny", ",", "Łódź 駅", "\\", "#1", "'", "\ttab\t", "a" * 5000]
+    quoted = lambda text: '"' + text.replace('"', '""') + '"'
+    os.makedirs(f"{root}/files/region_data")
+    os.makedirs(f"{root}/files/station_data")
+    with open(f"{root}/files/region_data/a+b [1] %20.csv", "w", encoding="utf-8", newline="") as file:
+        file.write("name,extra,region_id\n" + "".join(f"{quoted(t)},x,{i}\n" for i, t in enumerate(texts)) + ",,\n,,\n")
+    with open(f"{root}/files/region_data/plain.csv", "w", encoding="utf-8", newline="") as file:
+        file.write('region_id,name\n 7 , west \n"",""\n')
+    with open(f"{root}/files/station_data/s.csv", "w", encoding="utf-8", newline="") as file:
+        file.write("lat,station_id\n1.5,58.0\n")
+    open(f"{root}/files/region_data/empty.csv", "w").close()
+    got = [tuple(r) for r in load_raw_tables(spark, f"{root}/files", f"{root}/raw").collect()]
+    first, second = "region_data/a+b [1] %20.csv", "region_data/plain.csv"
+    want = [("region_data", first, [str(i), t]) for i, t in enumerate(texts)] + 2 * [("region_data", first, [None, None])]
+    want += [("region_data", second, [" 7 ", " west "]), ("region_data", second, [None, None])]
+    station = ["58.0"] + [None] * 8 + ["1.5", None, None]
+    assert sorted(got, key=str) == sorted(want + [("station_data", "station_data/s.csv", station)], key=str)
+    assert read_raw(spark, f"{root}/raw", "trip_rows").count() == 0
+    assert read_raw(spark, f"{root}/raw", "landed_files").count() == 4

@@ -5,9 +5,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from mobility_lake import session
 from mobility_lake.operators.quality import QualityCheckFailed
 from mobility_lake.plans import incremental, lake
 from mobility_lake.sources import lake as layouts
+from mobility_lake.sources import snapshots
 from mobility_lake.streaming import trips as streams
 from tests.conftest import assert_same_rows
 
@@ -56,18 +58,22 @@ def test_quality_check_reports_missing_table_then_raises(spark, sf001, scratch):
 
 
 def test_incremental_load_split_and_interrupted(spark, sf001, scratch):
-    base = _fresh(scratch)
-    assert incremental.load_run(spark, sf001, base, max_files=3) == 3
+    table = _fresh(scratch) + "/trips"
+    session.ensure_checkpoint_dir(spark)
+    assert incremental.load_run(spark, sf001, table, max_files=3) == 3
+    some = snapshots.read_snapshot(spark, table, layouts.TRIPS).count()
     with pytest.raises(RuntimeError):
-        incremental.load_run(spark, sf001, base, max_files=4, fail_before_commit=True)
-    # The interrupted run's rows are invisible; later runs load those files again.
-    while incremental.load_run(spark, sf001, base, max_files=5):
+        incremental.load_run(spark, sf001, table, max_files=4, fail_before_commit=True)
+    # The interrupted run has changed nothing; later runs load those files again.
+    assert snapshots.read_snapshot(spark, table, layouts.TRIPS).count() == some
+    while incremental.load_run(spark, sf001, table, max_files=5):
         pass
-    assert incremental.load_run(spark, sf001, base) == 0
-    got = incremental.committed_trips(spark, base)
+    assert incremental.load_run(spark, sf001, table) == 0
+    got = snapshots.read_snapshot(spark, table, layouts.TRIPS)
+    assert got.columns == layouts.TRIPS.columns
     assert_same_rows(got, lake.build_trips(spark, sf001).collect())
-    log = incremental.load_log(spark, base)
-    assert log.count() == log.select("path").distinct().count()
+    loaded = incremental.loaded_files(spark, table)
+    assert loaded.count() == loaded.select("path").distinct().count() > 0
 
 
 def test_stream_ingest_restart_changes_nothing(spark, sf001, scratch):

@@ -10,7 +10,5 @@ def test_small_operators(spark):
     assert [tuple(r) for r in traffic.preview(df, 2, ["start_station_id", "end_station_id"]).collect()] == \
         [(1, 2, "Yes"), (1, 2, "Yes")]
     assert sorted(r[0] or "" for r in traffic.distinct_values(df, "flag").collect()) == ["", "No", "Yes"]
-    got = {(r[0], r[1]): r[2] for r in traffic.traffic_by(df, ["start_station_id", "end_station_id"]).collect()}
-    assert got == {(1, 2): 2, (2, 1): 1, (3, 3): 1}
     assert traffic.row_count(df).first()[0] == 4
     assert traffic.tag_source(df, "station", "KAAB0").select("station").distinct().collect()[0][0] == "KAAB0"
