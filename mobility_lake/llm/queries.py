@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from mobility_lake.llm import fuzzy_lines, language_id, line_rules, ngram_join, piece_matching, repeated_passages
 from mobility_lake.llm import source_mix, target_resampling, token_alignment, token_counts, token_files, vector_graph, vector_tree
-from mobility_lake.llm.tables import scratch_path
+from mobility_lake.llm.tables import scratch_path, stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,7 +74,7 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = _tokenizer("piece_bpe_32k.model")
     encoded = piece_matching.encode_pieces(docs.select(F.struct("doc_id", F.xxhash64(F.translate(F.coalesce("text", F.lit("")), "\u2581", " ")).alias("text_key")).alias("doc_id"), "text"), model)
-    decoded = piece_matching.decode_pieces(encoded, model)
+    decoded = piece_matching.decode_pieces(stored(encoded, "piece-ids"), model)
     return decoded.select("doc_id.doc_id", "n_pieces", "ids_crc32", (F.xxhash64("text") == F.col("doc_id.text_key")).alias("round_trip"))
 
 
