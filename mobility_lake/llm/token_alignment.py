@@ -23,12 +23,13 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
+from mobility_lake.llm.piece_matching import FrugalPieceIds, piece_texts, small_slices
 from mobility_lake.llm.tables import stored, text_of
 from mobility_lake.llm.token_ids import TextEncoder
-from mobility_lake.llm.words import slices
 
 PIECE_WORK = 256
-SPACE_MARK = "▁"
+SLICE_BYTES = 1 << 19
+JOINED_IDS = 1 << 15
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -70,27 +71,38 @@ class Vocabulary:
         self.data = np.frombuffer(b"".join(tokens), np.uint8)
 
     def join(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes of a sequence of ids."""
-        size = self.size[ids]
-        ends = np.cumsum(size)
-        return self.data[np.repeat(self.first[ids] - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
+        """The bytes of a sequence of ids; some thousand ids at a time, to save memory."""
+        parts = [np.zeros(0, np.uint8)]
+        for part in np.split(ids, range(JOINED_IDS, len(ids), JOINED_IDS)):
+            size = self.size[part]
+            ends = np.cumsum(size)
+            parts.append(self.data[np.repeat(self.first[part] - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)])
+        return np.concatenate(parts)
+
+
+class PlainTextEncoder(FrugalPieceIds, TextEncoder):
+    """Encodes strings of special tokens like any other text, some thousand pieces at a time to save memory."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.tokenizer.encode_special_tokens = True
+
+    def _library(self, texts: list[str]) -> list[list[int]]:
+        return [ids for at in range(0, len(texts), 2000) for ids in super(PlainTextEncoder, self)._library(texts[at : at + 2000])]
 
 
 class Aligner:
     """Tokenizes slices of text with a byte-level BPE file (A) and a SentencePiece model (B), and aligns them."""
 
     def __init__(self, a_path: str, b_path: str):
-        self.a = TextEncoder(a_path)
-        self.a.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.a = PlainTextEncoder(a_path)
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
         byte_of = {letter: byte for byte, letter in self.a.letters.items()}
         names = [self.a.tokenizer.id_to_token(i) or "" for i in range(self.a.tokenizer.get_vocab_size())]
         self.a_words = Vocabulary([bytes(byte_of.get(c, 0x3F) for c in name) for name in names])
-        ids = range(self.b.get_piece_size())
-        text = lambda i: bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace(SPACE_MARK, " ").encode()
-        self.b_words = Vocabulary([text(i) for i in ids])
+        self.b_words = Vocabulary(piece_texts(b_path))
         # The ids as they are written in a text of groups: each with the sign after it, inside or at the end of its side.
-        signs = [(len(names), ",|"), (len(ids), ",;")]
+        signs = [(len(names), ",|"), (self.b.get_piece_size(), ",;")]
         self.written = Vocabulary([f"{i}{sign}".encode() for n, both in signs for i in range(n) for sign in both])
 
     def _tokens(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -160,10 +172,9 @@ def _aligned_slices(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _aligner(a_path, b_path)
         for batch in batches:
-            for row, to, data, bounds in slices(batch.column("text")):
+            for ids, data, bounds in small_slices(batch, SLICE_BYTES):
                 counts, digests, a, b = tokens.align(data, bounds)
                 pairs, which, n = np.unique((a << 32) | b, return_inverse=True, return_counts=True)
-                ids = batch.column("doc_id").slice(row, to - row)
                 facts = pa.StructArray.from_arrays([ids, *(pa.array(counts[c]) for c in COUNTS), pa.array(digests)], ["doc_id", *COUNTS, "groups_sha256"])
                 known = pa.StructArray.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
                 yield pa.RecordBatch.from_arrays(
