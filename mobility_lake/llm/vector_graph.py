@@ -164,18 +164,21 @@ def pruned_edges(unit: np.ndarray) -> list[np.ndarray]:
 def in_range(unit: np.ndarray, edges: list[np.ndarray], start: list[int], query: np.ndarray, least: float) -> np.ndarray:
     """Vectors with a cosine of at least ``least`` to ``query`` that a search from ``start`` comes upon."""
     seen = np.zeros(len(unit), bool)
-    found, queue, opened = [], [], 0
-    new = np.unique(start)
+    found, queue, opened, new = [], [], 0, np.unique(start)
     while True:
         seen[new] = True
         cosines = unit[new] @ query
-        found.append(new[cosines >= least])
-        for item in zip((-cosines).tolist(), new.tolist()):
+        near = cosines >= least
+        found.append(new[near])
+        for item in zip((-cosines[~near]).tolist(), new[~near].tolist()):
             heapq.heappush(queue, item)
-        if not queue or (opened >= WIDTH and -queue[0][0] < least):
+        if near.any():  # the range is expanded from all that has just been found in it
+            new = np.unique(np.concatenate([edges[i] for i in new[near]]))
+        elif queue and opened < WIDTH:
+            new, opened = edges[heapq.heappop(queue)[1]], opened + 1
+        else:
             return np.concatenate(found)
-        near = edges[heapq.heappop(queue)[1]]
-        new, opened = near[~seen[near]], opened + 1
+        new = new[~seen[new]]
 
 
 def _search(shards: DataFrame, least: float) -> DataFrame:
