@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobility_lake import session
-from mobility_lake.operators import nearest, payloads
-from mobility_lake.plans.lake import build_stations
-from mobility_lake.plans.sql_common import STATIONS_CTE, with_ctes
+from mobility_lake.operators import gaps, nearest, payloads
+from mobility_lake.plans.lake import build_stations, build_weathers
+from mobility_lake.plans.sql_common import STATIONS_CTE, WEATHER_CTE, with_ctes
 from mobility_lake.plans.feeds import _WEATHER_ELEMENTS as _WEATHER_ELEMENTS_CTE
 from mobility_lake.plans.star import sql_haversine
 from mobility_lake.operators.dimensions import READINGS as _READINGS
@@ -74,6 +74,11 @@ def assemble_weather(spark: SparkSession, raw_dir: str, start: str = WEATHER_STA
     return lake.read_table(spark, base + "/weathers", lake.WEATHERS)
 
 
+def weather_gap_fill(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every weather station's daily readings, completed from the nearest stations that have them."""
+    return gaps.fill_weather_gaps(build_weathers(spark, raw_dir), read_raw(spark, raw_dir, "weather_sites"))
+
+
 # --- reference statements (brute force over all pairs, fine for a check) ----------------
 
 _PAIRS = with_ctes(STATIONS_CTE, body=f"""
@@ -107,3 +112,26 @@ SELECT date, {', '.join(_READINGS)}, station FROM (
   WHERE date BETWEEN DATE '2019-01-01' AND DATE '2020-03-31'
     AND station IN (SELECT station FROM nearest))
 WHERE rn = 1""").replace("\n, nearest AS", ",\nnearest AS", 1)
+
+WEATHER_GAP_FILL_SQL = with_ctes(WEATHER_CTE, body=f"""
+, known AS (SELECT station, date, name, value FROM weathers UNPIVOT (value FOR name IN ({', '.join(_READINGS)}))),
+near AS (
+  SELECT a.weather_station_id AS station, b.weather_station_id AS donor,
+         round({sql_haversine('a.lat', 'a.lon', 'b.lat', 'b.lon')}, 6) AS km
+  FROM weather_sites a JOIN weather_sites b ON a.weather_station_id <> b.weather_station_id
+  WHERE a.lat IS NOT NULL AND a.lon IS NOT NULL AND b.lat IS NOT NULL AND b.lon IS NOT NULL),
+taken AS (
+  SELECT station, date, name, value FROM (
+    SELECT n.station, k.date, k.name, k.value,
+           row_number() OVER (PARTITION BY n.station, k.date, k.name ORDER BY n.km, n.donor) AS place
+    FROM near n JOIN known k ON k.station = n.donor) WHERE place = 1),
+grid AS (
+  SELECT i.station, CAST(d.date AS DATE) AS date
+  FROM (SELECT weather_station_id AS station FROM weather_sites UNION SELECT station FROM weathers) i,
+       (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS date FROM weathers) d)
+SELECT g.date, {', '.join(f"coalesce(any_value(w.{r}), max(t.value) FILTER (t.name = '{r}')) AS {r}" for r in _READINGS)}, g.station,
+       list_filter([{', '.join(f"CASE WHEN any_value(w.{r}) IS NULL AND max(t.value) FILTER (t.name = '{r}') IS NOT NULL THEN '{r}' END" for r in _READINGS)}],
+                   lambda x: x IS NOT NULL) AS filled
+FROM grid g LEFT JOIN weathers w ON w.station = g.station AND w.date = g.date
+LEFT JOIN taken t ON t.station = g.station AND t.date = g.date
+GROUP BY g.station, g.date""")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobility_lake import session
-from mobility_lake.operators import models
+from mobility_lake.operators import forecast, models
 from mobility_lake.plans.lake import build_stations, build_trips, build_weathers
 
 FORECAST_HOLDOUT_DAYS = 28
@@ -58,3 +58,8 @@ def station_demand_forecast(spark: SparkSession, raw_dir: str, out_dir: str | No
     model.write().overwrite().save(path)
     return scored.select("station_id", "hour_start", F.col("departures").cast("bigint"), "predicted",
                          F.col("station_how_mean").alias("baseline"))
+
+
+def station_demand_next_week(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Expected departures of every station in each hour of the week after the data ends."""
+    return forecast.next_week(build_trips(spark, raw_dir))

@@ -11,7 +11,7 @@ import pytest
 
 RAW_TABLE_NAMES = (
     "trip_rows", "station_rows", "region_rows", "weather_sites", "weather_rows",
-    "weather_payloads", "nearby_payloads", "feed_payloads", "landed_files",
+    "weather_payloads", "nearby_payloads", "feed_payloads", "landed_files", "station_status",
 )
 
 
