@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobility_lake import session
-from mobility_lake.operators import forecast, models
+from mobility_lake.operators import forecast, models, rider_types
 from mobility_lake.plans.lake import build_stations, build_trips, build_weathers
+from mobility_lake.sources.raw import raw_path
 
 FORECAST_HOLDOUT_DAYS = 28
 
@@ -63,3 +64,8 @@ def station_demand_forecast(spark: SparkSession, raw_dir: str, out_dir: str | No
 def station_demand_next_week(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Expected departures of every station in each hour of the week after the data ends."""
     return forecast.next_week(build_trips(spark, raw_dir))
+
+
+def rider_type_fill(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The likeliest rider type of every trip that was recorded without one."""
+    return rider_types.fill_rider_types(spark.read.parquet(raw_path(raw_dir, "rider_trips")))

@@ -1,10 +1,11 @@
-"""Jobs for running the stations: where riders find no bike or no dock."""
+"""Jobs for running the stations: where riders find no bike or no dock, and which bikes to move."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mobility_lake.operators import stockouts
+from mobility_lake.operators import rebalancing, stockouts, traffic
+from mobility_lake.plans.lake import build_stations, build_trips
 from mobility_lake.plans.sql_common import sql_int
 from mobility_lake.sources.raw import raw_path
 
@@ -14,6 +15,11 @@ def station_stockouts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stockouts.station_stockouts(spark.read.parquet(raw_path(raw_dir, "station_status")))
 
 
+def station_rebalancing_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Truck moves per day, from stations that gained bikes to the nearest ones that lost some."""
+    return rebalancing.rebalancing_plan(traffic.station_daily_flow(build_trips(spark, raw_dir)), build_stations(spark, raw_dir))
+
+
 STATION_STOCKOUTS_SQL = f"""
 WITH readings AS (
   SELECT {sql_int('station_id')} AS station_id, fetched_at, arg_max({{'b': num_bikes_available, 'd': num_docks_available}}, status_id) AS now
