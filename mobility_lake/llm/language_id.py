@@ -8,7 +8,6 @@ so that all positions count and many windows run through the network side by sid
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +26,6 @@ BATCH = 256
 RATE = 0.02
 SIDE_BY_SIDE = 2048
 
-_letter = re.compile(r"[^\W\d_]")
-
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
@@ -179,7 +176,7 @@ def identify_languages(docs: DataFrame, network: Network | None) -> DataFrame:
         for batch in batches:
             for row, to, data, bounds in slices(batch.column("text")):
                 raw = data.tobytes()
-                known = np.array([network is not None and bool(_letter.search(raw[i:j].decode())) for i, j in zip(bounds, bounds[1:])])
+                known = np.array([network is not None and any(map(str.isalpha, raw[i:j].decode())) for i, j in zip(bounds, bounds[1:])])
                 best, score = np.full(to - row, UNKNOWN, object), np.zeros(to - row)
                 if known.any():
                     p = network.predict(data, bounds)

@@ -1,7 +1,8 @@
 """Line-first cleaning of documents: drop bad lines, then documents that lose too much text.
 
 Each line is judged on its own, by punctuation (no word ends a sentence, or most of them shout
-or carry symbols), navigation (a menu of items between separators) and boilerplate (stock phrases
+or carry symbols; a long line may leave the end of its sentence to a later line of its paragraph,
+and Thai and Lao, which mark no sentences, need none), navigation (a menu of items between separators) and boilerplate (stock phrases
 of web pages, or one word over and over). Lines that fail are removed. A document goes when the
 failed lines held more than ``max_lost`` percent of its words, or when it is too short or repeats
 itself too much as a whole.
@@ -22,13 +23,16 @@ from mobility_lake.llm.words import find_words, mix, slices, text_hashes
 
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "| > » • · /"
-SENTENCE_ENDS = ". ! ? … 。 ！ ？"
+# Latin, Chinese and Japanese, Devanagari, Arabic and Urdu, Armenian, Ethiopic, Khmer, Burmese, Tibetan.
+SENTENCE_ENDS = ". ! ? … 。 ！ ？ ． ｡ । ॥ ؟ ۔ ։ ። ។ ။ །"
 CLOSING = "\" ' ) ] ” ’ »"
 STOCK_PHRASES = (
     "all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
     "enable javascript", "click here", "sign in", "log in", "subscribe to our", "share this", "read more", "lorem ipsum",
 )
 STOCK_PHRASE_WORDS = 30
+# Bytes from which a line can be one of wrapped prose, which only its paragraph ends.
+WRAPPED_BYTES = 40
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words")
 PREFIX = "line_rules_"
@@ -62,6 +66,24 @@ def _per(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return sums[cuts[1:]] - sums[cuts[:-1]]
 
 
+def _wrapped(ends: np.ndarray, size: np.ndarray, in_line: np.ndarray, line_doc: np.ndarray) -> np.ndarray:
+    """Whether each line is long and followed by long lines up to one, of any length, that ends a sentence."""
+    n = len(ends)
+    goes_on = ~ends & (size >= WRAPPED_BYTES) & (in_line > 0)
+    stop = np.where(goes_on, n, np.arange(n))
+    stop = np.minimum.accumulate(stop[::-1])[::-1]
+    inside = np.minimum(stop, n - 1) if n else stop
+    return goes_on & (stop < n) & ends[inside] & (line_doc[inside] == line_doc)
+
+
+def _unmarked(data: np.ndarray, line_start: np.ndarray, line_end: np.ndarray) -> np.ndarray:
+    """Whether each line holds Thai or Lao letters (U+0E00 to U+0EFF)."""
+    found = np.zeros(len(data) + 1, np.int64)
+    if len(data) > 1:
+        found[2:] = np.cumsum((data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB))
+    return found[line_end] > found[line_start]
+
+
 def _judge(data: np.ndarray, bounds: np.ndarray, max_lost: int) -> tuple[dict[str, np.ndarray], np.ndarray, list[str | None]]:
     """Counts, verdicts and cleaned texts (None where nothing was removed) of a slice."""
     n_docs = len(bounds) - 1
@@ -87,7 +109,9 @@ def _judge(data: np.ndarray, bounds: np.ndarray, max_lost: int) -> tuple[dict[st
     again[1:] = (words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1])
 
     n_separators = _per(separator, cuts)
-    failed = (_per(sentence, cuts) == 0) | (2 * _per(odd, cuts) > in_line)
+    ends = _per(sentence, cuts) > 0
+    failed = ~(ends | _wrapped(ends, line_end - line_start, in_line, line_doc) | _unmarked(data, line_start, line_end))
+    failed |= 2 * _per(odd, cuts) > in_line
     failed |= (n_separators >= 2) & (5 * n_separators >= in_line)
     failed |= 2 * _per(again, cuts) > in_line
     lower = data.tobytes().lower()

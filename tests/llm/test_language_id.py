@@ -33,7 +33,7 @@ def test_held_out_accuracy_and_odd_texts(spark, sf01):
     network = learn_languages(docs.where(~held_out))
     found = identify_languages(docs, network).join(docs.where(held_out).select("doc_id", "lang"), "doc_id").collect()
     assert len(found) > 200 and np.mean([r.lang == r.lang_pred for r in found]) > 0.95
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 _ !"), (None, "the end of the thing"), (5, "é")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 _ ! \u00bd \u00b2"), (None, "the end of the thing"), (5, "é")], "doc_id long, text string")
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(odd, network).collect()}
     assert got[1] == got[2] == got[3] == ("und", 0.0) and got[None][0] == "en" and got[5][0] in network.labels
     assert learn_languages(docs.limit(0)) is None

@@ -50,3 +50,17 @@ def test_stock_phrases_are_whole_words(spark):
     stock = "Please sign in.\nNow \u201clog in\u201d here.\nRead more."
     docs = spark.createDataFrame([(1, f"{prose}\n{clean}\n{stock}")], "doc_id long, text string")
     assert [r.text for r in keep_good_documents(docs).collect()] == [f"{prose}\n{clean}"]
+
+
+def test_wrapped_prose_and_other_scripts_stay(spark):
+    # Made-up prose: hard-wrapped lines of one paragraph, and lines that end as Hindi, Urdu and Thai ones do.
+    line = lambda i, end="": " ".join(f"word{i}x{j}" for j in range(9)) + end
+    wrapped = "\n".join(line(i, "." if i % 4 == 3 else "") for i in range(12))
+    hindi = "\n".join(" ".join(f"\u0936\u092c\u094d\u0926{i}x{j}" for j in range(9)) + "\u0964" for i in range(8))
+    urdu = "\n".join(" ".join(f"\u0644\u0641\u0638{i}x{j}" for j in range(9)) + "\u06d4" for i in range(8))
+    thai = "\n".join(" ".join(f"\u0e04\u0e33{i}x{j}" for j in range(9)) for i in range(8))
+    good = {1: wrapped, 2: hindi, 3: urdu, 4: thai}
+    listing = "\n".join(line(i) for i in range(9))
+    rows = [*good.items(), (5, wrapped + "\n\nAbout us\nContact"), (6, listing), (7, wrapped + "\n\n" + line(99)), (8, listing), (9, "The end.")]
+    got = {r.doc_id: r.text for r in keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert got == good | {5: wrapped + "\n", 7: wrapped + "\n"}
