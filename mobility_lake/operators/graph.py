@@ -112,31 +112,87 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
             ranks = ranks.withColumn("x", F.col("x") + now * (ratio / (1.0 - ratio)))
 
 
-def label_propagation(trips: DataFrame) -> DataFrame:
-    """(station_id, community_id) by weighted label propagation.
-
-    Edges are undirected, weighted by trips both ways, self-loops left out. Each round,
-    every node takes the label with the largest total weight among its neighbours (ties:
-    the smallest label) if it is smaller than its own. As labels only ever fall, neighbours
-    can't swap them for ever: the search ends when none changes. Nodes with no neighbours keep
-    their own id. Community ids are station ids.
+# Of the nodes that would gain by a move, one in so many moves at once: fewer each time that a step gained nothing.
+MOVING_SHARES = (2, 8)
+# Modularity, which is at most 1, that a step must add for another to follow. Else near ties keep a network without communities going.
+SMALLEST_GAIN = 1e-3
+
+
+def _modularity(edges: DataFrame, labels: DataFrame, total: float) -> float:
+    """Share of edge weight inside communities, less what random edges of the same degrees would have."""
+    ends = edges.join(labels.withColumnRenamed("id", "a"), "a").join(labels.select(F.col("id").alias("b"), F.col("label").alias("other")), "b")
+    inner = F.sum(F.when(F.col("label") == F.col("other"), F.col("w")).otherwise(0.0))
+    per_group = ends.groupBy("label").agg((inner / total - F.pow(F.sum("w") / total, 2)).alias("q"))
+    return per_group.agg(F.sum("q")).first()[0]
+
+
+def _best_moves(edges: DataFrame, degrees: DataFrame, labels: DataFrame, total: float) -> DataFrame:
+    """(id, target, gain) for nodes whose move to a neighbour's community would raise modularity."""
+    nodes = degrees.join(labels, "id")
+    sizes = nodes.groupBy("label").agg(F.sum("degree").alias("size"))
+    links = edges.where("a <> b").join(labels.select(F.col("id").alias("b"), "label"), "b").groupBy(F.col("a").alias("id"), "label").agg(F.sum("w").alias("w"))
+    own = nodes.select("id", "degree", F.col("label").alias("own")).join(sizes.select(F.col("label").alias("own"), F.col("size").alias("own_size")), "own")
+    options = links.join(sizes, "label").join(own, "id")
+    # Weight to the community, less what is expected there without the node itself.
+    rest = F.col("size") - F.when(F.col("label") == F.col("own"), F.col("degree")).otherwise(0.0)
+    value = F.col("w") - F.col("degree") * rest / total
+    best = options.groupBy("id").agg(
+        F.max_by("label", F.struct(value, F.xxhash64("label"))).alias("target"), F.max(value).alias("value"), F.first("own").alias("own"),
+        F.coalesce(F.max(F.when(F.col("label") == F.col("own"), value)), F.first(-F.col("degree") * (F.col("own_size") - F.col("degree")) / total)).alias("stay"))
+    return best.where("target <> own").select("id", "target", (2 * (F.col("value") - F.col("stay")) / total).alias("gain")).where(F.col("gain") > 1e-12)
+
+
+def _settle(edges: DataFrame, total: float) -> tuple[DataFrame, bool]:
+    """Communities of the nodes of ``edges`` after steps that each raise modularity, and whether it rose enough to go on."""
+    degrees = edges.groupBy(F.col("a").alias("id")).agg(F.sum("w").alias("degree")).checkpoint()
+    labels = degrees.select("id", F.col("id").alias("label")).checkpoint()
+    start = reached = _modularity(edges, labels, total)
+    for step in count(1):
+        moves = _best_moves(edges, degrees, labels, total).checkpoint()
+        # Neighbours that move at once can undo each other's gain, so only some move, and the step counts only if it
+        # helped. The best move alone always raises modularity.
+        some = [moves.where(F.pmod(F.xxhash64("id", F.lit(step)), F.lit(share)) == 0) for share in MOVING_SHARES]
+        for movers in [*some, moves.orderBy(F.desc("gain"), "id").limit(1)]:
+            if movers.isEmpty():
+                continue
+            new = labels.join(movers, "id", "left").select("id", F.coalesce("target", "label").alias("label")).checkpoint()
+            value = _modularity(edges, new, total)
+            if value > reached:
+                gain, labels, reached = value - reached, new, value
+                break
+        else:
+            gain = 0.0
+        if gain < SMALLEST_GAIN:
+            return labels, reached - start >= SMALLEST_GAIN
+
+
+def modular_communities(trips: DataFrame) -> DataFrame:
+    """(station_id, community_id, inner_share) by moves that raise modularity.
+
+    Edges are undirected and weighted by trips both ways; round trips are left out. Stations move to
+    the neighbouring community that raises modularity most, until a step adds next to nothing. Communities then become
+    the nodes of a smaller network, and the same is done there, until nothing moves. Which stations end up together doesn't
+    hang on how they are numbered, but for chance in near ties.
+
+    ``community_id`` is the smallest station id of the community; ``inner_share`` is the share of the station's trips
+    with other stations that stay inside. Stations without such trips stand alone, with a null share.
     """
     ensure_checkpoint_dir(trips.sparkSession)
-    d = trips.select(F.least("start_station_id", "end_station_id").alias("a"),
-                     F.greatest("start_station_id", "end_station_id").alias("b")) \
-        .where(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    edges = d.unionByName(d.select(F.col("b").alias("a"), F.col("a").alias("b"), "w")).checkpoint(eager=True)
-    labels = graph_nodes(trips).select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for step in count(1):
-        votes = edges.join(labels.withColumnRenamed("id", "b"), "b") \
-            .groupBy(F.col("a").alias("id"), "label").agg(F.sum("w").alias("score"))
-        best = votes.groupBy("id").agg(
-            F.max_by("label", F.struct("score", (-F.col("label")).alias("neg"))).alias("best"))
-        new = labels.join(best, "id", "left").select("id", F.least("best", "label").alias("label"))
-        new = _persist_step(new, step)
-        changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("id").alias("station_id"), F.col("label").alias("community_id"))
+    pairs = trips.where("start_station_id <> end_station_id").select(F.explode(F.array(
+        F.struct(F.col("start_station_id").alias("a"), F.col("end_station_id").alias("b")),
+        F.struct(F.col("end_station_id").alias("a"), F.col("start_station_id").alias("b")))).alias("e"))
+    network = pairs.groupBy("e.a", "e.b").agg(F.count(F.lit(1)).cast("double").alias("w")).checkpoint()
+    groups = graph_nodes(trips).select("id", F.col("id").alias("label")).checkpoint()
+    total = network.agg(F.sum("w")).first()[0]
+    edges, moved = network, total is not None
+    while moved:
+        labels, moved = _settle(edges, total)
+        step = labels.select(F.col("id").alias("label"), F.col("label").alias("_to"))
+        groups = groups.join(step, "label", "left").select("id", F.coalesce("_to", "label").alias("label")).checkpoint()
+        ends = edges.join(labels.select(F.col("id").alias("a"), F.col("label").alias("_a")), "a").join(labels.select(F.col("id").alias("b"), F.col("label").alias("_b")), "b")
+        edges = ends.groupBy(F.col("_a").alias("a"), F.col("_b").alias("b")).agg(F.sum("w").alias("w")).checkpoint()
+
+    names = groups.groupBy("label").agg(F.min("id").alias("community_id"))
+    ends = network.join(groups.withColumnRenamed("id", "a"), "a").join(groups.select(F.col("id").alias("b"), F.col("label").alias("_b")), "b")
+    shares = ends.groupBy(F.col("a").alias("id")).agg((F.sum(F.when(F.col("label") == F.col("_b"), F.col("w")).otherwise(0.0)) / F.sum("w")).alias("inner_share"))
+    return groups.join(names, "label").join(shares, "id", "left").select(F.col("id").alias("station_id"), "community_id", "inner_share")

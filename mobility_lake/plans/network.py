@@ -75,9 +75,9 @@ def station_pagerank(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def station_communities(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Communities of stations that mostly trade trips among themselves."""
-    from mobility_lake.operators.graph import label_propagation
+    from mobility_lake.operators.graph import modular_communities
 
-    return label_propagation(build_trips(spark, raw_dir))
+    return modular_communities(build_trips(spark, raw_dir))
 
 
 ROUTE_GRAPH_COMPONENTS_SQL = with_ctes(TRIPS_CTE, body="""

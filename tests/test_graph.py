@@ -1,8 +1,11 @@
 """Graph algorithms against small brute-force versions."""
 
+import random
+
 import numpy as np
+import pytest
 
-from mobility_lake.operators.graph import connected_components, label_propagation, pagerank
+from mobility_lake.operators.graph import connected_components, modular_communities, pagerank
 
 # Made-up trips as (start, end) pairs: two triangles, a chain, self-loops and a sink.
 EDGES = [(1, 2), (2, 3), (3, 1), (1, 1), (2, 1), (10, 11), (11, 12), (12, 13), (13, 14),
@@ -69,11 +72,32 @@ def test_pagerank_matches_dense_solution(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
-def test_label_propagation_separates_weakly_linked_cliques(spark):
-    # Made-up network: two dense groups of stations joined by one trip.
-    left = [(a, b) for a in range(1, 6) for b in range(1, 6) if a != b] * 3
-    right = [(a, b) for a in range(11, 16) for b in range(11, 16) if a != b] * 3
-    got = {r[0]: r[1] for r in label_propagation(_trips(spark, left + right + [(5, 11)])).collect()}
-    assert len({got[i] for i in range(1, 6)}) == 1
-    assert len({got[i] for i in range(11, 16)}) == 1
-    assert got[1] != got[11]
+def _modularity(edges, group):
+    w = sum(a != b for a, b in edges)
+    ends = [x for a, b in edges if a != b for x in (a, b)]
+    inside = sum(a != b and group[a] == group[b] for a, b in edges) / w
+    return inside - sum((sum(group[x] == g for x in ends) / (2 * w)) ** 2 for g in set(group.values()))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_communities_do_not_hang_on_station_ids(spark, seed):
+    # Made-up network: four groups of 25 stations under shuffled ids; one trip in six leaves its group.
+    rng = random.Random(seed)
+    ids = rng.sample(range(1000), 100)
+    edges = []
+    for _ in range(4000):
+        a = rng.randrange(100)
+        edges.append((ids[a], ids[rng.randrange(100) if rng.random() < 0.2 else a // 25 * 25 + rng.randrange(25)]))
+    got = {r.station_id: r.community_id for r in modular_communities(_trips(spark, edges)).collect()}
+    assert got == {x: min(ids[i // 25 * 25 : i // 25 * 25 + 25]) for i, x in enumerate(ids)}
+
+
+def test_communities_of_a_small_network(spark):
+    rows = modular_communities(_trips(spark, EDGES + [(40, 40)])).collect()
+    got = {r.station_id: r.community_id for r in rows}
+    parts = _components(EDGES + [(40, 40)])
+    # Weakest demand on the search: it never joins separate networks and is no worse than these.
+    assert all(parts[c] == parts[s] for s, c in got.items()) and set(got) == set(parts)
+    assert _modularity(EDGES, got) >= _modularity(EDGES, parts) - 1e-9
+    assert {r.station_id: r.inner_share for r in rows}[40] is None
+    assert modular_communities(_trips(spark, EDGES).limit(0)).collect() == []
