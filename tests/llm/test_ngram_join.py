@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from mobility_lake.llm.ngram_join import keep_one_of_each_group, similar_groups
+from mobility_lake.llm.ngram_join import _texts_of, keep_one_of_each_group, similar_groups
 
 
 def shingles(text):
@@ -68,3 +68,12 @@ def test_null_ids_repeated_rows_and_empty_table(spark):
     assert sum(r.is_first for r in similar_groups(docs).collect()) == 3
     assert similar_groups(docs.limit(0)).collect() == []
     assert sorted((str(r.doc_id), str(r.text)) for r in keep_one_of_each_group(docs).collect()) == [("7", text), ("7", "x y"), ("None", "None")]
+
+
+def test_only_texts_of_pairs_are_moved(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in (*range(100), 3)] + [(None, "text 3")], "doc_id long, text string")
+    nodes = docs.distinct().selectExpr("coalesce(doc_id, -1) as node", "struct(doc_id is null as none, doc_id, xxhash64(text) as text_key) as doc")
+    texts = _texts_of(spark.createDataFrame([(3, 7), (-1, 3)], "a long, b long"), docs, nodes)
+    assert sorted(map(tuple, texts.collect())) == [(-1, "text 3"), (3, "text 3"), (7, "text 7")]
+    plan = texts._jdf.queryExecution().sparkPlan().toString()
+    assert "LeftSemi, BuildRight" in plan and "BroadcastHashJoin" in plan
