@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from mobility_lake.llm.vector_tree import nearest_vectors
+from mobility_lake.llm.vector_tree import VISIT_ROWS, Tree, nearest_vectors, visited
 
 KIND = "vec_id long, embedding array<float>"
 
@@ -41,3 +42,12 @@ def test_odd_vectors_and_few_rows(spark):
     assert got == [(1, 1, 3, 0.0), (1, 2, 2, 1.414214), (2, 1, 1, 1.414214), (2, 2, 3, 1.414214), (3, 1, 1, 0.0), (3, 2, 2, 1.414214)]
     assert nearest_vectors(table.limit(0), table).collect() == []
     assert nearest_vectors(table, table.limit(0)).collect() == []
+
+
+def test_visits_come_in_small_batches():
+    points = np.random.default_rng(3).normal(size=(2000, 4))
+    tree = Tree(points)
+    queries = pa.RecordBatch.from_pydict({"vec_id": range(2000), "embedding": points.tolist()})
+    batches = list(visited(queries, tree, len(tree.leaf), {}, -1))
+    assert max(b.num_rows for b in batches) <= VISIT_ROWS
+    assert sum(b.num_rows for b in batches) == 2000 * len(tree.leaf) > 2 * VISIT_ROWS
