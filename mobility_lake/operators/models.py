@@ -112,8 +112,9 @@ def train_user_type_classifier(features: DataFrame, holdout_cols: list[str]):
             ((F.sum("label") + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(name))
 
     def with_rates(df: DataFrame) -> DataFrame:
-        out = df.join(station_rate("start_station_id", "start_rate"), "start_station_id", "left") \
-            .join(station_rate("end_station_id", "end_rate"), "end_station_id", "left")
+        # One row a station: sent to the trips, which then stay where they are in every training pass.
+        out = df.join(F.broadcast(station_rate("start_station_id", "start_rate")), "start_station_id", "left") \
+            .join(F.broadcast(station_rate("end_station_id", "end_rate")), "end_station_id", "left")
         return out.fillna({"start_rate": prior, "end_rate": prior})
 
     enc = OneHotEncoder(inputCols=["hour", "dow"], outputCols=["hour_v", "dow_v"], handleInvalid="keep")

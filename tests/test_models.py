@@ -64,3 +64,20 @@ def test_station_clusters_assign_nearest_centre(spark, sf001):
     best = {r[0]: r[1] for r in d.groupBy("station_id").agg(F.min("d")).collect()}
     for r in z.collect():
         assert r["distance_km"] <= best[r["station_id"]] + 1e-6
+
+
+def test_user_type_training_leaves_trips_in_place(spark):
+    """Station rates are sent to the trips, also where the session would not broadcast by itself."""
+    from mobility_lake.operators import models as ops
+
+    features = spark.range(400).selectExpr(
+        "id", "cast(id % 3 = 0 as double) as label", "cast(id % 24 as int) as hour", "cast(id % 7 as int) as dow", "1.0D * (id % 11) as log_duration",
+        "0.0D as round_trip", "1.0D as log_distance", "cast(id % 5 as int) as start_station_id", "cast(id % 6 as int) as end_station_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, scored, _ = ops.train_user_type_classifier(features, ["id"])
+        plan = scored._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
