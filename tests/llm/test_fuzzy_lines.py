@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from mobility_lake.llm.fuzzy_lines import _verified, remove_repeated_lines
+from mobility_lake.llm.fuzzy_lines import _signatures, _verified, remove_repeated_lines
 
 
 def run(docs):
@@ -90,3 +90,25 @@ def test_lines_of_the_same_words_do_not_part_near_copies(spark):
     rows = [(i, line) for i, line in enumerate(near + mixed)]
     got = run(spark.createDataFrame(rows, "doc_id long, text string"))
     assert got[0][2] == 0 and got[1][2] == 1
+
+
+def test_every_near_copy_among_lines_of_the_same_words_is_found(spark):
+    """Lines of equal SimHash and length stand in no useful order, so neighbours alone would miss most copies."""
+    rng = random.Random(10)
+    rows = []
+    for group in range(12):
+        words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(30)]
+        near = [" ".join(words), " ".join([words[1], words[0], *words[2:]])]
+        mixed = [" ".join(words[i:] + words[:i]) for i in range(8, 23)]
+        rows += [(100 * group + i, line) for i, line in enumerate(near + mixed)]
+    got = run(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [got[100 * group + 1][2] for group in range(12)] == [1] * 12
+    assert all(got[100 * group][2] == 0 for group in range(12))
+
+
+def test_table_rows_of_other_words_are_no_candidates(spark):
+    """The bars between the cells of made-up table rows don't decide the SimHash."""
+    rng = random.Random(12)
+    rows = [(" | ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(12)),) for _ in range(60)]
+    bits = [r.bits for r in _signatures(spark.createDataFrame([(i, r[0]) for i, r in enumerate(rows)], "doc_id long, text string")).collect()]
+    assert len(set(bits)) == 60
