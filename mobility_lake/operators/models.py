@@ -7,16 +7,18 @@ each report carries a simple baseline so that a model no better than it is visib
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import datetime as dt
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobility_lake.functions.calendar import truncate_ntz
 from mobility_lake.functions.geo import haversine_km
 
 METRIC_FIELDS = (("model", "string"), ("metric", "string"), ("value", "double"))
@@ -144,53 +146,100 @@ def user_type_report(spark, scored: DataFrame, prior: float, n_train: int) -> Da
 
 # --- demand forecast -------------------------------------------------------------------
 
-def hourly_panel(trips: DataFrame) -> DataFrame:
-    """Departures per (station, hour) for every hour between a station's first and last
-    departure, zeros included, so the model also learns when nothing happens."""
-    dep = trips.where(F.col("start_time").isNotNull()).select(
-        F.col("start_station_id").alias("station_id"), truncate_ntz("start_time", "hour").alias("hour_start"))
-    counts = dep.groupBy("station_id", "hour_start").agg(F.count(F.lit(1)).alias("departures"))
-    spans = counts.groupBy("station_id").agg(F.min("hour_start").alias("a"), F.max("hour_start").alias("b"))
-    # Wall-clock hours from a to b: a plus 0..n whole hours, all as timestamp_ntz.
-    hours = spans.select("station_id", "a", F.explode(F.sequence(
-        F.lit(0), F.expr("timestampdiff(HOUR, a, b)"))).alias("h")) \
-        .select("station_id", F.expr("a + make_dt_interval(0, h)").alias("hour_start"))
-    return hours.join(counts, ["station_id", "hour_start"], "left").fillna({"departures": 0})
-
-
-def forecast_features(panel: DataFrame, stations: DataFrame, weathers: DataFrame, cutoff) -> DataFrame:
-    """Calendar, weather and station-level history features; history only before ``cutoff``."""
+def daily_panel(trips: DataFrame) -> DataFrame:
+    """Departures per station and day, as an array with one number an hour.
+
+    Every day between a station's first and last departure has a row, with zeros where nothing
+    happens, so the model also learns that. Hours before the first and after the last departure
+    are null. ``until`` is the last hour of the day that isn't.
+    """
+    dep = trips.where(F.col("start_time").isNotNull() & F.col("start_station_id").isNotNull()).select(
+        F.col("start_station_id").alias("station_id"), F.to_date("start_time").alias("seen"), F.hour("start_time").alias("hour"))
+    counts = dep.groupBy("station_id", "seen").agg(
+        F.min("hour").alias("since"), F.max("hour").alias("until"),
+        *(F.count_if(F.col("hour") == h).cast("int").alias(f"n{h}") for h in range(24)))
+    order = Window.partitionBy("station_id").orderBy("seen")
+    rows = counts.withColumn("before", F.lag("seen").over(order)).withColumn("next", F.lead("seen").over(order)) \
+        .withColumn("since", F.when(F.col("before").isNull(), F.col("since")).otherwise(0)) \
+        .withColumn("until", F.when(F.col("next").isNull(), F.col("until")).otherwise(23))
+    # Each day is followed by the days without departures up to the next one.
+    days = rows.withColumn("date", F.explode(F.sequence("seen", F.coalesce(F.date_sub("next", 1), "seen"))))
+    hours = (F.when(F.col("date") > F.col("seen"), 0)
+             .when(F.lit(h).between(F.col("since"), F.col("until")), F.col(f"n{h}")) for h in range(24))
+    return days.select("station_id", "date", "until", F.array(*hours).alias("departures"))
+
+
+def weekly_pattern(days: DataFrame, cutoff: tuple[dt.date, int]) -> DataFrame:
+    """Mean departures per station and weekday before ``cutoff`` (a day and an hour of it), as an
+    array with one mean an hour, and the station's mean over all hours."""
+    day, hour = cutoff
+    known = [F.when((F.col("date") < day) | ((F.col("date") == day) & F.lit(h < hour)), F.get("departures", F.lit(h)))
+             for h in range(24)]
+    slots = days.where(F.col("date") <= day).groupBy("station_id", (F.dayofweek("date") - 1).alias("dow")).agg(
+        F.array(*map(F.avg, known)).alias("how_means"),
+        F.sum(sum(F.coalesce(n, F.lit(0)).cast("bigint") for n in known)).alias("total"),
+        F.sum(sum(n.isNotNull().cast("int") for n in known)).alias("hours"))
+    station = Window.partitionBy("station_id")
+    return slots.select("station_id", "dow", "how_means",
+                        (F.sum("total").over(station) / F.nullif(F.sum("hours").over(station), F.lit(0))).alias("station_mean"))
+
+
+def forecast_days(days: DataFrame, pattern: DataFrame, stations: DataFrame, weathers: DataFrame) -> DataFrame:
+    """``days`` with calendar, weather and the station's own history."""
     site = stations.select("station_id", F.when(F.col("weather_station_id") != "na",
                                                 F.col("weather_station_id")).alias("_site"))
-    w = weathers.select(F.col("station").alias("_site"), F.col("date").alias("_day"), "temperature", "precipitation")
-    p = panel.withColumn("_day", F.to_date("hour_start")) \
-        .withColumn("hour", F.hour("hour_start")).withColumn("dow", F.dayofweek("hour_start") - 1) \
-        .withColumn("month", F.month("hour_start"))
-    history = p.where(F.col("hour_start") < cutoff)
-    how = history.groupBy("station_id", "dow", "hour").agg(F.avg("departures").alias("station_how_mean"))
-    level = history.groupBy("station_id").agg(F.avg("departures").alias("station_mean"))
-    out = p.join(site, "station_id", "left").join(w, ["_site", "_day"], "left") \
-        .join(how, ["station_id", "dow", "hour"], "left").join(level, "station_id", "left")
-    return out.fillna({"station_how_mean": 0.0, "station_mean": 0.0}).select(
-        "station_id", "hour_start", "departures", "hour", "dow", "month", "station_how_mean",
-        "station_mean",
+    w = weathers.select(F.col("station").alias("_site"), "date", "temperature", "precipitation")
+    level = pattern.groupBy("station_id").agg(F.first("station_mean").alias("station_mean"))
+    out = days.withColumn("dow", F.dayofweek("date") - 1).join(site, "station_id", "left") \
+        .join(w, ["_site", "date"], "left").join(pattern.drop("station_mean"), ["station_id", "dow"], "left") \
+        .join(level, "station_id", "left")
+    return out.select(
+        "station_id", "date", "departures", "how_means", "dow", F.month("date").alias("month"),
+        F.coalesce("station_mean", F.lit(0.0)).alias("station_mean"),
         # Missing weather takes values outside the real range; the flag marks those hours.
         F.coalesce("temperature", F.lit(-100.0)).alias("temperature"),
         F.coalesce("precipitation", F.lit(-1.0)).alias("precipitation"),
         F.col("temperature").isNull().cast("double").alias("no_weather"))
 
 
-FORECAST_INPUTS = ["hour", "dow", "month", "station_how_mean", "station_mean", "temperature",
-                   "precipitation", "no_weather"]
+def forecast_hours(days: DataFrame) -> DataFrame:
+    """One row per station and hour of ``forecast_days``, with the mean of its weekday and hour."""
+    hours = days.select("*", F.posexplode("departures").alias("hour", "n")).where("n is not null")
+    return hours.select(
+        "station_id", F.expr("cast(date as timestamp_ntz) + make_dt_interval(0, hour)").alias("hour_start"),
+        F.col("n").cast("bigint").alias("departures"), "hour", "dow", "month",
+        F.coalesce(F.get("how_means", "hour"), F.lit(0.0)).alias("station_how_mean"),
+        "station_mean", "temperature", "precipitation", "no_weather")
+
+
+MEASURED = ["station_how_mean", "station_mean", "temperature", "precipitation"]
+CLASSES = [f"{c}_class" for c in MEASURED]
+FORECAST_INPUTS = ["hour", "dow", "month", "no_weather", *CLASSES]
+# Equal shares, and ever smaller ones at the top, where a few busy stations differ much.
+QUANTILES = [i / 32 for i in range(1, 32)] + [1 - 2 ** -i for i in range(6, 13)]
+
+
+def measure_classes(days: DataFrame, pattern: DataFrame) -> Bucketizer:
+    """Classes of the measured inputs, between their ``QUANTILES``."""
+    how = pattern.select(F.explode("how_means").alias("station_how_mean"))
+    cuts = how.approxQuantile(MEASURED[:1], QUANTILES, 1e-4) + days.approxQuantile(MEASURED[1:], QUANTILES, 1e-4)
+    splits = [[-math.inf, *(sorted(set(c)) or [0.0]), math.inf] for c in cuts]
+    return Bucketizer(inputCols=MEASURED, outputCols=CLASSES, splitsArray=splits)
+
+
+def training_cells(hours: DataFrame, classes: Bucketizer) -> DataFrame:
+    """Hours with equal inputs as one row: their number and mean departures.
+
+    Trees under squared error learn the same from it as from the single hours, and there are
+    only so many different inputs, however many stations there are.
+    """
+    return classes.transform(hours).groupBy(*FORECAST_INPUTS).agg(
+        F.count(F.lit(1)).cast("double").alias("hours"), F.avg("departures").alias("departures"))
 
 
-def train_demand_forecast(features: DataFrame, cutoff, max_iter: int = 12, seed: int = 11):
-    """Gradient-boosted trees on hours before ``cutoff``; predictions for the hours after."""
+def train_demand_forecast(cells: DataFrame, classes: Bucketizer, max_iter: int = 12, seed: int = 11) -> PipelineModel:
+    """Gradient-boosted trees on ``training_cells``, as a model that takes ``forecast_hours``."""
     asm = VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="departures", maxIter=max_iter, maxDepth=5,
-                       seed=seed, lossType="squared")
-    train = features.where(F.col("hour_start") < cutoff)
-    test = features.where(F.col("hour_start") >= cutoff)
-    model = Pipeline(stages=[asm, gbt]).fit(train)
-    scored = model.transform(test).withColumn("predicted", F.greatest(F.col("prediction"), F.lit(0.0)))
-    return model, scored
+    gbt = GBTRegressor(featuresCol="features", labelCol="departures", weightCol="hours", maxIter=max_iter, maxDepth=5,
+                       maxBins=len(QUANTILES) + 1, seed=seed, lossType="squared")
+    return PipelineModel([classes, asm, gbt.fit(asm.transform(cells))])

@@ -6,6 +6,8 @@ returns a table a planner can use, judged on data the model did not see.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,21 +46,27 @@ def station_demand_forecast(spark: SparkSession, raw_dir: str, out_dir: str | No
     seasonal baseline (the station's mean for that weekday and hour in training).
     """
     session.ensure_checkpoint_dir(spark)
-    trips = build_trips(spark, raw_dir)
-    panel = models.hourly_panel(trips).checkpoint(eager=True)
-    if panel.isEmpty():
+    days = models.daily_panel(build_trips(spark, raw_dir)).checkpoint(eager=True)
+    last = days.agg(F.max(F.struct("date", "until"))).first()[0]
+    if last is None:
         return spark.createDataFrame([], "station_id int, hour_start timestamp_ntz, departures bigint, "
                                          "predicted double, baseline double")
-    # The cutoff stays a Spark value (a scalar subquery), so wall-clock times never pass
-    # through a time zone.
-    cutoff = panel.select(F.max("hour_start")).scalar() - F.expr(f"INTERVAL {holdout_days} DAYS")
-    feats = models.forecast_features(panel, build_stations(spark, raw_dir), build_weathers(spark, raw_dir),
-                                     cutoff).checkpoint(eager=True)
-    model, scored = models.train_demand_forecast(feats, cutoff)
+    cut_day, cut_hour = last.date - dt.timedelta(holdout_days), last.until
+    pattern = models.weekly_pattern(days, (cut_day, cut_hour)).checkpoint(eager=True)
+    feats = models.forecast_days(days, pattern, build_stations(spark, raw_dir), build_weathers(spark, raw_dir))
+    cutoff = F.expr(f"timestamp_ntz'{cut_day} {cut_hour:02}:00:00'")
+    past = models.forecast_hours(feats.where(F.col("date") <= cut_day)).where(F.col("hour_start") < cutoff)
+    ahead = models.forecast_hours(feats.where(F.col("date") >= cut_day)).where(F.col("hour_start") >= cutoff)
+
+    classes = models.measure_classes(feats.where(F.col("date") <= cut_day), pattern)
+    # Few bytes, but read in every training pass: all cores get a share.
+    cells = models.training_cells(past, classes).repartition(2 * spark.sparkContext.defaultParallelism).checkpoint(eager=True)
+    model = models.train_demand_forecast(cells, classes)
     path = out_dir or session.work_dir(spark, raw_dir, "models") + "/station_demand_forecast"
     model.write().overwrite().save(path)
-    return scored.select("station_id", "hour_start", F.col("departures").cast("bigint"), "predicted",
-                         F.col("station_how_mean").alias("baseline"))
+    return model.transform(ahead).select(
+        "station_id", "hour_start", "departures", F.greatest("prediction", F.lit(0.0)).alias("predicted"),
+        F.col("station_how_mean").alias("baseline"))
 
 
 def station_demand_next_week(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -81,3 +81,27 @@ def test_user_type_training_leaves_trips_in_place(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_demand_training_does_not_grow_with_the_stations(spark):
+    """Hours with equal inputs are learned from as one row, and none gets lost in it."""
+    import datetime as dt
+
+    from mobility_lake.operators import models as ops
+
+    def cells(n_stations):
+        trips = spark.range(0, 400, 3).crossJoin(spark.range(1, n_stations + 1).withColumnRenamed("id", "station")).selectExpr(
+            "cast(station as int) as start_station_id", "timestamp_ntz'2019-05-01 05:20:00' + make_dt_interval(0, cast(id * id % 1001 as int)) as start_time")
+        days = ops.daily_panel(trips).cache()
+        pattern = ops.weekly_pattern(days, (dt.date(2019, 7, 1), 0))
+        stations = spark.range(1, n_stations + 1).selectExpr("cast(id as int) as station_id", "'na' as weather_station_id")
+        weathers = spark.createDataFrame([], "station string, date date, temperature double, precipitation double")
+        feats = ops.forecast_days(days, pattern, stations, weathers)
+        hours = ops.forecast_hours(feats)
+        found = ops.training_cells(hours, ops.measure_classes(feats, pattern))
+        span = trips.agg(F.expr("timestampdiff(HOUR, date_trunc('hour', min(start_time)), date_trunc('hour', max(start_time))) + 1")).first()[0]
+        rows, n, departures = found.agg(F.count("*"), F.sum("hours"), F.sum(F.col("hours") * F.col("departures"))).first()
+        assert n == n_stations * span and round(departures) == trips.count()
+        return rows
+
+    assert cells(20) == cells(2)
