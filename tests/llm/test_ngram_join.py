@@ -77,3 +77,23 @@ def test_only_texts_of_pairs_are_moved(spark):
     assert sorted(map(tuple, texts.collect())) == [(-1, "text 3"), (3, "text 3"), (7, "text 7")]
     plan = texts._jdf.queryExecution().sparkPlan().toString()
     assert "LeftSemi, BuildRight" in plan and "BroadcastHashJoin" in plan
+
+
+def test_large_texts_that_differ_are_not_moved(spark, monkeypatch):
+    """Made-up texts of 3,000 words: a near copy is compared whole, half a copy is turned down before."""
+    from mobility_lake.llm import ngram_join
+
+    words = [f"w{i}" for i in range(6000)]
+    near = [*words[:2900], *words[5900:]]
+    half = [*words[:1500], *words[3000:4500]]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate((words[:3000], near, half))], "doc_id long, text string")
+    moved = []
+
+    def texts_of(pairs, docs, nodes):
+        texts = _texts_of(pairs, docs, nodes)
+        moved.extend(row.text for row in texts.collect())
+        return texts
+
+    monkeypatch.setattr(ngram_join, "_texts_of", texts_of)
+    assert sorted((r.doc_id, r.component_id) for r in similar_groups(docs).collect()) == [(0, 0), (1, 0), (2, 2)]
+    assert " ".join(near) in moved and " ".join(half) not in moved
