@@ -112,3 +112,9 @@ def test_table_rows_of_other_words_are_no_candidates(spark):
     rows = [(" | ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(12)),) for _ in range(60)]
     bits = [r.bits for r in _signatures(spark.createDataFrame([(i, r[0]) for i, r in enumerate(rows)], "doc_id long, text string")).collect()]
     assert len(set(bits)) == 60
+
+
+def test_a_text_is_not_split_again_for_each_of_its_lines(spark):
+    docs = spark.createDataFrame([(1, "one\ntwo\none")], "doc_id long, text string")
+    plan = remove_repeated_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "get(line_dedup_all" in plan and "get(split(" not in plan
