@@ -117,4 +117,4 @@ def test_table_rows_of_other_words_are_no_candidates(spark):
 def test_a_text_is_not_split_again_for_each_of_its_lines(spark):
     docs = spark.createDataFrame([(1, "one\ntwo\none")], "doc_id long, text string")
     plan = remove_repeated_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
-    assert "get(line_dedup_all" in plan and "get(split(" not in plan
+    assert plan.count("split(text") == 1
